@@ -17,7 +17,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder")
+        master = spark.sparkContext.master
+        if not master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder")
+        # A local session runs on one machine, so a fresh local folder is shared by all tasks.
+        import tempfile
+
+        root = use_checkpoint_dir(spark, tempfile.mkdtemp(prefix="faultline-ck-"))
     return root.rstrip("/")
 
 
