@@ -72,11 +72,9 @@ def mlp_predict_species(spark: SparkSession, root: str) -> DataFrame:
     k = int(S.species_dictionary(df).count())
     sizes = species_spec(k).sizes
     params = cosine_weights(netexpr.param_count(sizes))
-    st = S.standardized_specimens(df)
-    probs = netexpr.softmax_output(F.col("features"), params, sizes)
-    return st.select(S.KEY, "part", probs.alias("probs")).select(
-        S.KEY, "part", "probs", metrics.argmax_class(F.col("probs")).alias("prediction")
-    )
+    st = S.standardized_specimens(df).select(S.KEY, "part", "features")
+    scored = netexpr.network_output(st, "features", params, sizes, head="softmax", out="probs")
+    return scored.select(S.KEY, "part", "probs", metrics.argmax_class(F.col("probs")).alias("prediction"))
 
 
 def confusion_matrix_binary(spark: SparkSession, root: str) -> DataFrame:
@@ -225,9 +223,9 @@ def mlp_fit_species(spark: SparkSession, root: str, workspace: str | None = None
 def _species_report(spark: SparkSession, root: str, part: str, count_name: str, job: str, workspace: str | None) -> DataFrame:
     out = new_workspace(spark, job, workspace)
     result, st, names, spec = train_species(spark, root, out)
-    rows = st.where(F.col("part") == part)
-    probs = netexpr.softmax_output(F.col("features"), result.theta.tolist(), spec.sizes)
-    scored = rows.select(F.col("class").alias("label"), metrics.argmax_class(probs).alias("prediction"))
+    rows = st.where(F.col("part") == part).select("features", "class")
+    probs = netexpr.network_output(rows, "features", result.theta.tolist(), spec.sizes, head="softmax", out="probs")
+    scored = probs.select(F.col("class").alias("label"), metrics.argmax_class(F.col("probs")).alias("prediction"))
     conf = metrics.confusion_matrix(scored, F.col("label"), F.col("prediction"), len(names))
     return metrics.classification_report(conf, names, count_name=count_name)
 
