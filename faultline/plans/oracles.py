@@ -1,521 +1,35 @@
 """Reference SQL (DuckDB) for the jobs whose result SQL can state.
 
-Each constant computes, from the raw tables registered as views under their
-own names, what the job of the same name returns; the test suite runs both
-and compares them as multisets. The SQL restates the rules of each job in
-plain set-based form (no shared code with the Spark jobs), so a disagreement
-points at a real difference in meaning.
+Each job with reference SQL has a ``<job name>.sql`` file beside its code (in
+``faultline/plans/`` or ``faultline/streaming/``). The SQL computes, from the
+raw tables registered as views under their own names, what the job returns;
+the test suite runs both and compares them as multisets. It restates the
+rules of each job in plain set-based form and shares no code with the Spark
+jobs, so a disagreement points at a real difference in meaning.
 """
 
 from __future__ import annotations
 
-import math
+import os
 
-from faultline.functions.network import layer_offsets, param_count
+_PACKAGE = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+SQL_FOLDERS = (os.path.join(_PACKAGE, "plans"), os.path.join(_PACKAGE, "streaming"))
 
-RUN_FEATURES = (
-    "supply_v", "load_ma", "temp_c", "leak_sccm", "vib_g",
-    "cycle_count", "retest_count", "fault_a", "fault_b", "fault_c",
-)
-STRING_FEATURES = ("load_ma", "leak_sccm")
-MEASUREMENTS = ("sepal_length", "sepal_width", "petal_length", "petal_width")
-NUMBER_RE = r"\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*"
-INT_RE = r"\s*[+-]?\d+\s*"
-
-
-def _num(x: str) -> str:
-    return f"(CASE WHEN regexp_full_match({x}, '{NUMBER_RE}') THEN TRY_CAST(trim({x}) AS DOUBLE) END)"
-
-
-def _int(x: str, kind: str = "INTEGER") -> str:
-    return f"(CASE WHEN regexp_full_match({x}, '{INT_RE}') THEN TRY_CAST(trim({x}) AS {kind}) END)"
-
-
-def _filled(c: str) -> str:
-    return _num(f"(CASE WHEN {c} IS NULL OR {c} = 'Null' THEN '0' ELSE {c} END)")
-
-
-def _feature(c: str) -> str:
-    return _filled(c) if c in STRING_FEATURES else f"CAST({c} AS DOUBLE)"
-
-
-def _bad(c: str) -> str:
-    return f"({c} IS NULL OR isnan({c}))"
-
-
-def _u(key: str) -> str:
-    return f"(('0x' || substr(md5('6:' || CAST({key} AS VARCHAR)), 1, 8))::BIGINT / 4294967296.0)"
-
-
-def _part(key: str) -> str:
-    return f"(CASE WHEN {_u(key)} < 0.7 THEN 'train' ELSE 'test' END)"
-
-
-RUN_COLUMNS = (
-    ("run_id", "bigint"), ("test_tag", "string"), ("station_id", "bigint"), ("product_code", "string"),
-    ("day_no", "int"), ("tested_at", "ts"), ("uploaded_at", "ts"), ("supply_v", "double"),
-    ("load_ma", "string"), ("temp_c", "double"), ("leak_sccm", "string"), ("vib_g", "double"),
-    ("cycle_count", "bigint"), ("retest_count", "int"), ("fault_a", "int"), ("fault_b", "int"),
-    ("fault_c", "int"), ("firmware", "string"), ("operator_note", "string"),
-)
-
-
-def _as_double(c: str, t: str, text: str | None = None) -> str:
-    if t == "string":
-        return _num(text or c)
-    if t == "ts":
-        return f"(epoch_us({c}) / 1000000.0)"
-    return f"CAST({c} AS DOUBLE)"
-
-
-FILL_NULL_STRINGS_SQL = "SELECT " + ", ".join(
-    f"coalesce({c}, '0') AS {c}" if t == "string" else c for c, t in RUN_COLUMNS
-) + " FROM test_runs"
-
-REPLACE_NULL_TOKENS_SQL = "SELECT " + ", ".join(
-    f"CASE WHEN {c} = 'Null' THEN '0' ELSE {c} END AS {c}" if t == "string" else c for c, t in RUN_COLUMNS
-) + " FROM test_runs"
-
-CAST_ALL_DOUBLE_SQL = "SELECT " + ", ".join(
-    c if c == "run_id" else f"{_as_double(c, t)} AS {c}" for c, t in RUN_COLUMNS
-) + " FROM test_runs"
-
-CLEAN_RUNS_SQL = "SELECT " + ", ".join(
-    c if c == "run_id" else f"{_filled(c) if t == 'string' else _as_double(c, t)} AS {c}" for c, t in RUN_COLUMNS
-) + " FROM test_runs"
-
-_CLEANED = (
-    "SELECT run_id, uploaded_at, " + _num("test_tag") + " AS label, "
-    + ", ".join(f"{_feature(c)} AS {c}" for c in RUN_FEATURES) + " FROM test_runs"
-)
-CLEAN_FEATURES_ONLY_SQL = _CLEANED
-
-_ALL_NAMES = ("label",) + RUN_FEATURES
-INVALID_FEATURE_COUNTS_SQL = f"WITH c AS ({_CLEANED}) " + " UNION ALL ".join(
-    f"SELECT '{n}' AS column_name, {i} AS position, count(*) FILTER (WHERE {n} IS NULL) AS null_rows, "
-    f"count(*) FILTER (WHERE isnan({n})) AS nan_rows, count(*) AS rows FROM c"
-    for i, n in enumerate(_ALL_NAMES)
-)
-
-QUARANTINE_INVALID_RUNS_SQL = (
-    f"WITH c AS ({_CLEANED}) SELECT run_id, uploaded_at, "
-    "CASE WHEN label IS NULL THEN 'bad_label' ELSE 'bad_feature' END AS reason, "
-    "list_filter([" + ", ".join(f"CASE WHEN {_bad(n)} THEN '{n}' END" for n in _ALL_NAMES) + "], lambda x: x IS NOT NULL) AS bad_columns "
-    "FROM c WHERE " + " OR ".join(_bad(n) for n in _ALL_NAMES)
-)
-
-ZERO_FILL_FEATURES_SQL = (
-    f"WITH c AS ({_CLEANED}) SELECT run_id, uploaded_at, label, "
-    + ", ".join(f"CASE WHEN {_bad(c)} THEN 0.0 ELSE {c} END AS {c}" for c in RUN_FEATURES)
-    + " FROM c WHERE label IS NOT NULL"
-)
-
-_USABLE = (
-    "SELECT * FROM (SELECT run_id, uploaded_at, CAST(test_tag AS DOUBLE) AS label, "
-    + ", ".join(f"{_feature(c)} AS {c}" for c in RUN_FEATURES)
-    + " FROM test_runs WHERE test_tag IN ('0', '1')) WHERE "
-    + " AND ".join(f"NOT {_bad(c)}" for c in RUN_FEATURES)
-)
-_EXAMPLES = (
-    f"SELECT run_id, uploaded_at, {_part('run_id')} AS part, [" + ", ".join(RUN_FEATURES) + "] AS features, label "
-    f"FROM ({_USABLE})"
-)
-
-SPLIT_RUNS_SQL = f"SELECT run_id, {_u('run_id')} AS u, {_part('run_id')} AS part FROM (SELECT DISTINCT run_id FROM test_runs)"
-
-SPLIT_SPECIMENS_SQL = f"SELECT specimen_id, species, {_part('specimen_id')} AS part FROM specimens"
-
-SPLIT_ROW_COUNTS_SQL = (
-    f"WITH e AS ({_EXAMPLES}) SELECT p.part, count(e.run_id) AS rows, "
-    "coalesce(sum(CASE WHEN e.label = 1.0 THEN 1 ELSE 0 END), 0) AS fails "
-    "FROM (VALUES ('train'), ('test')) p(part) LEFT JOIN e ON e.part = p.part GROUP BY p.part"
-)
-
-ASSEMBLE_RUN_FEATURES_SQL = f"SELECT run_id, uploaded_at, features FROM ({_EXAMPLES})"
-
-LABELED_RUN_EXAMPLES_SQL = _EXAMPLES
-
-_PRODUCT_DICT = (
-    "SELECT value, CAST(row_number() OVER (ORDER BY rows DESC, value) - 1 AS INTEGER) AS idx, rows FROM "
-    "(SELECT product_code AS value, count(*) AS rows FROM test_runs WHERE product_code IS NOT NULL GROUP BY 1)"
-)
-INDEX_PRODUCT_CODES_SQL = _PRODUCT_DICT
-
-INDEX_RUNS_BY_PRODUCT_SQL = (
-    f"WITH d AS ({_PRODUCT_DICT}) SELECT t.run_id, t.uploaded_at, t.product_code, CAST(d.idx AS DOUBLE) AS product_idx "
-    "FROM test_runs t LEFT JOIN d ON t.product_code = d.value"
-)
-
-_SPECIES_DICT = (
-    "SELECT value, CAST(row_number() OVER (ORDER BY rows DESC, value) - 1 AS INTEGER) AS idx, rows FROM "
-    "(SELECT species AS value, count(*) AS rows FROM specimens WHERE species IS NOT NULL GROUP BY 1)"
-)
-INDEX_SPECIES_SQL = (
-    f"WITH d AS ({_SPECIES_DICT}) SELECT s.specimen_id, s.species, CAST(d.idx AS DOUBLE) AS class "
-    "FROM specimens s LEFT JOIN d ON s.species = d.value"
-)
-
-_RUN_STATS = (
-    f"SELECT " + ", ".join(
-        f"avg(features[{i + 1}]) AS m{i}, stddev_pop(features[{i + 1}]) AS s{i}" for i in range(len(RUN_FEATURES))
-    ) + f", count(*) AS n FROM ({_EXAMPLES}) WHERE part = 'train'"
-)
-STANDARDIZE_FIT_RUNS_SQL = f"WITH s AS ({_RUN_STATS}) " + " UNION ALL ".join(
-    f"SELECT {i} AS pos, '{n}' AS name, m{i} AS mean, s{i} AS std, n FROM s" for i, n in enumerate(RUN_FEATURES)
-)
-
-
-def _standardized(vec: str, width: int) -> str:
-    return "[" + ", ".join(
-        f"CASE WHEN s{i} = 0 THEN 0.0 ELSE ({vec}[{i + 1}] - m{i}) / s{i} END" for i in range(width)
-    ) + "]"
-
-
-_STANDARDIZED_RUNS = (
-    f"SELECT e.run_id, e.uploaded_at, e.part, {_standardized('e.features', len(RUN_FEATURES))} AS features, e.label "
-    f"FROM ({_EXAMPLES}) e, ({_RUN_STATS}) st"
-)
-STANDARDIZE_APPLY_RUNS_SQL = _STANDARDIZED_RUNS
-
-_SPECIMEN_ROWS = (
-    f"SELECT s.specimen_id, s.species, {_part('s.specimen_id')} AS part, ["
-    + ", ".join(f"s.{m}" for m in MEASUREMENTS) + "] AS raw, CAST(d.idx AS DOUBLE) AS class, s.petal_length "
-    f"FROM specimens s LEFT JOIN ({_SPECIES_DICT}) d ON s.species = d.value WHERE "
-    + " AND ".join(f"NOT {_bad('s.' + m)}" for m in MEASUREMENTS)
-)
-_SPECIMEN_STATS = (
-    "SELECT " + ", ".join(f"avg(raw[{i + 1}]) AS m{i}, stddev_pop(raw[{i + 1}]) AS s{i}" for i in range(4))
-    + f" FROM ({_SPECIMEN_ROWS}) WHERE part = 'train'"
-)
-_STANDARDIZED_SPECIMENS = (
-    f"SELECT r.specimen_id, r.part, {_standardized('r.raw', 4)} AS features, r.class, r.species, r.petal_length "
-    f"FROM ({_SPECIMEN_ROWS}) r, ({_SPECIMEN_STATS}) st"
-)
-STANDARDIZE_SPECIMENS_SQL = f"SELECT specimen_id, part, features, class FROM ({_STANDARDIZED_SPECIMENS})"
-
-RMSE_FIXED_RULE_SQL = (
-    "SELECT count(*) AS rows, sqrt(avg(power(least(1.0, 0.05 + 0.5 * features[8] + 0.2 * least(features[7], 2.0)) - label, 2))) AS rmse "
-    f"FROM ({_EXAMPLES}) WHERE part = 'test'"
-)
-
-CONSTANT_BASELINE_RMSE_SQL = (
-    f"WITH e AS ({_EXAMPLES}), m AS (SELECT avg(label) AS train_mean FROM e WHERE part = 'train') "
-    "SELECT m.train_mean, count(*) AS test_rows, sqrt(avg(power(m.train_mean - e.label, 2))) AS rmse "
-    "FROM e, m WHERE e.part = 'test' GROUP BY m.train_mean"
-)
-
-
-def _majority(rows: str, cls: str, order: str, dataset: str) -> str:
-    return (
-        f"SELECT '{dataset}' AS dataset, majority_class, accuracy FROM ("
-        f"SELECT cls AS majority_class, test_rows / sum(test_rows) OVER () AS accuracy, "
-        f"row_number() OVER (ORDER BY train_rows DESC, ord) AS rk FROM ("
-        f"SELECT {cls} AS cls, {order} AS ord, count(*) FILTER (WHERE part = 'train') AS train_rows, "
-        f"count(*) FILTER (WHERE part = 'test') AS test_rows FROM ({rows}) GROUP BY 1, 2)) WHERE rk = 1"
-    )
-
-
-MAJORITY_BASELINE_ACCURACY_SQL = (
-    _majority(_EXAMPLES, "CAST(CAST(label AS INTEGER) AS VARCHAR)", "label", "test_runs")
-    + " UNION ALL "
-    + _majority(_STANDARDIZED_SPECIMENS, "species", "class", "specimens")
-)
-
-
-def _confusion(scored: str, k: int) -> str:
-    return (
-        f"SELECT CAST(g.l AS DOUBLE) AS label, CAST(g.p AS DOUBLE) AS prediction, coalesce(c.n, 0) AS rows FROM "
-        f"(SELECT a.range AS l, b.range AS p FROM range({k}) a, range({k}) b) g LEFT JOIN "
-        f"(SELECT label, prediction, count(*) AS n FROM ({scored}) GROUP BY 1, 2) c "
-        "ON c.label = g.l AND c.prediction = g.p"
-    )
-
-
-def _report(confusion: str, names: str | None, count_name: str | None = None) -> str:
-    cname = f"(SELECT value FROM ({names}) WHERE idx = CAST(cls AS INTEGER))" if names else "CAST(CAST(cls AS INTEGER) AS VARCHAR)"
-    extra = f"tot AS {count_name}, " if count_name else ""
-    return (
-        f"WITH c AS ({confusion}), per AS (SELECT label AS cls, "
-        "sum(rows) FILTER (WHERE label = prediction) AS tp, "
-        "(SELECT sum(rows) FROM c c2 WHERE c2.prediction = c.label AND c2.label <> c.label) AS fp, "
-        "sum(rows) FILTER (WHERE label <> prediction) AS fn FROM c GROUP BY label), "
-        "m AS (SELECT cls, tp, fp, fn, CASE WHEN tp + fp = 0 THEN NULL ELSE tp / (tp + fp) END AS precision, "
-        "CASE WHEN tp + fn = 0 THEN NULL ELSE tp / (tp + fn) END AS recall, "
-        "CASE WHEN 2 * tp + fp + fn = 0 THEN NULL ELSE 2 * tp / (2 * tp + fp + fn) END AS f1 FROM per), "
-        "t AS (SELECT sum(rows) AS tot, sum(rows) FILTER (WHERE label = prediction) / sum(rows) AS accuracy FROM c) "
-        f"SELECT {cname} AS class, {extra}tp, fp, fn, precision, recall, f1, accuracy FROM m, t "
-        f"UNION ALL SELECT 'macro', {extra}NULL, NULL, NULL, avg(precision), avg(recall), avg(f1), any_value(accuracy) FROM m, t"
-    )
-
-
-_PETAL_SCORED = (
-    "SELECT class AS label, CAST(CASE WHEN o0 >= o1 AND o0 >= o2 THEN 0 WHEN o1 >= o2 THEN 1 ELSE 2 END AS DOUBLE) AS prediction "
-    "FROM (SELECT class, -abs(petal_length - 4.3) AS o0, -abs(petal_length - 1.5) AS o1, -abs(petal_length - 5.5) AS o2 "
-    f"FROM ({_STANDARDIZED_SPECIMENS}) WHERE part = 'test')"
-)
-CONFUSION_MATRIX_SPECIES_SQL = _confusion(_PETAL_SCORED, 3)
-CLASSIFICATION_REPORT_SPECIES_SQL = _report(CONFUSION_MATRIX_SPECIES_SQL, _SPECIES_DICT)
-
-
-def _lit(v: float) -> str:
-    return repr(float(v))
-
-
-def _forward(x: str, params, sizes, head: str, param_sql=None) -> str:
-    """Forward pass as SQL; ``x`` is a 1-based list expression."""
-    def p(k: int) -> str:
-        return param_sql(k) if param_sql else _lit(params[k])
-
-    h = [f"{x}[{i + 1}]" for i in range(sizes[0])]
-    offs = layer_offsets(sizes)
-    for li, ((w_off, b_off), n_out) in enumerate(zip(offs, sizes[1:])):
-        z = []
-        for j in range(n_out):
-            acc = p(b_off + j)
-            for i in range(len(h)):
-                acc = f"({acc} + {h[i]} * {p(w_off + i * n_out + j)})"
-            z.append(acc)
-        if li < len(offs) - 1:
-            h = [f"tanh({zj})" for zj in z]
-        else:
-            h = z
-    if head == "tanh":
-        return f"tanh({h[0]})"
-    m = "greatest(" + ", ".join(h) + ")"
-    e = [f"exp({zj} - {m})" for zj in h]
-    tot = "(" + " + ".join(e) + ")"
-    return "[" + ", ".join(f"{ei} / {tot}" for ei in e) + "]"
-
-
-_BIN_SIZES = (10, 10, 6, 1)
-_SINE = [0.1 * math.sin(i + 1) for i in range(param_count(_BIN_SIZES))]
-_BIN_OUTPUTS = (
-    f"SELECT run_id, uploaded_at, part, label, {_forward('features', _SINE, _BIN_SIZES, 'tanh')} AS output "
-    f"FROM ({_STANDARDIZED_RUNS})"
-)
-MLP_PREDICT_SQL = f"SELECT run_id, uploaded_at, part, output FROM ({_BIN_OUTPUTS})"
-_BIN_SCORED = (
-    f"SELECT label, CASE WHEN output > 0.5 THEN 1.0 ELSE 0.0 END AS prediction FROM ({_BIN_OUTPUTS}) WHERE part = 'test'"
-)
-CONFUSION_MATRIX_BINARY_SQL = _confusion(_BIN_SCORED, 2)
-CLASSIFICATION_REPORT_BINARY_SQL = _report(CONFUSION_MATRIX_BINARY_SQL, None)
-
-_SPECIES_SIZES = (4, 10, 6, 3)
-_COSINE = [0.1 * math.cos(i + 1) for i in range(param_count(_SPECIES_SIZES))]
-MLP_PREDICT_SPECIES_SQL = (
-    "SELECT specimen_id, part, probs, CAST(CASE WHEN probs[1] >= probs[2] AND probs[1] >= probs[3] THEN 0 "
-    "WHEN probs[2] >= probs[3] THEN 1 ELSE 2 END AS DOUBLE) AS prediction FROM ("
-    f"SELECT specimen_id, part, {_forward('features', _COSINE, _SPECIES_SIZES, 'softmax')} AS probs "
-    f"FROM ({_STANDARDIZED_SPECIMENS}))"
-)
-
-_FIRST_REPORTS = (
-    "SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY train_id, round_no, worker "
-    "ORDER BY reported_at, snapshot_id) AS rk FROM param_snapshots) WHERE rk = 1"
-)
-_MERGED = (
-    "SELECT train_id, round_no, CAST(pos AS INTEGER) AS pos, "
-    "sum(CASE WHEN rows_seen > 0 THEN rows_seen * p END) / NULLIF(sum(CASE WHEN rows_seen > 0 THEN rows_seen END), 0) AS value, "
-    "count(*) FILTER (WHERE rows_seen > 0) AS workers, sum(rows_seen) AS rows FROM ("
-    "SELECT train_id, round_no, rows_seen, unnest(params) AS p, unnest(range(len(params))) AS pos "
-    "FROM ({src})) GROUP BY 1, 2, 3"
-)
-AVERAGE_PARAMETERS_SQL = _MERGED.format(src=_FIRST_REPORTS)
-STREAM_PARAM_AVERAGING_SQL = AVERAGE_PARAMETERS_SQL
-
-# Late reports: after the first arrival of the next round of the same job.
-ROUND_LOSS_SUMMARY_SQL = (
-    f"WITH f AS ({_FIRST_REPORTS}), r AS (SELECT train_id, round_no, count(*) AS workers, sum(rows_seen) AS rows, "
-    "sum(CASE WHEN rows_seen > 0 THEN rows_seen * loss END) / NULLIF(sum(CASE WHEN rows_seen > 0 THEN rows_seen END), 0) AS mean_loss, "
-    "min(reported_at) AS first_at FROM f GROUP BY 1, 2), "
-    "l AS (SELECT f.train_id, f.round_no, count(*) AS late FROM f JOIN r n ON n.train_id = f.train_id "
-    "AND n.round_no = f.round_no + 1 WHERE f.reported_at > n.first_at GROUP BY 1, 2) "
-    "SELECT r.train_id, r.round_no, r.workers, r.rows, r.mean_loss, coalesce(l.late, 0) AS late "
-    "FROM r LEFT JOIN l ON l.train_id = r.train_id AND l.round_no = r.round_no"
-)
-
-
-def _dense(t: str) -> str:
-    inner = f"replace(replace({t}, '[', ''), ']', '')"
-    field = f"(CASE WHEN f = '' OR lower(trim(f)) = 'null' THEN NULL ELSE {_num('f')} END)"
-    return f"(CASE WHEN {inner} = '' THEN CAST([] AS DOUBLE[]) ELSE list_transform(string_split({inner}, ','), lambda f: {field}) END)"
-
-
-SPARSE_RE = r"^\((\d+),\[([^\]]*)\],\[([^\]]*)\]\)$"
-
-
-def _sparse(t: str) -> str:
-    n = f"TRY_CAST(regexp_extract({t}, '{SPARSE_RE}', 1) AS INTEGER)"
-    idx = f"regexp_extract({t}, '{SPARSE_RE}', 2)"
-    val = f"regexp_extract({t}, '{SPARSE_RE}', 3)"
-    idx_list = f"(CASE WHEN {idx} = '' THEN CAST([] AS INTEGER[]) ELSE list_transform(string_split({idx}, ','), lambda s: TRY_CAST(trim(s) AS INTEGER)) END)"
-    val_list = f"(CASE WHEN {val} = '' THEN CAST([] AS DOUBLE[]) ELSE list_transform(string_split({val}, ','), lambda f: (CASE WHEN f = '' OR lower(trim(f)) = 'null' THEN NULL ELSE {_num('f')} END)) END)"
-    return f"list_transform(range({n}), lambda i: coalesce(({val_list})[list_position({idx_list}, CAST(i AS INTEGER))], 0.0))"
-
-
-def _vector(t: str) -> str:
-    return (
-        f"(CASE WHEN {t} IS NULL THEN NULL WHEN regexp_matches({t}, '{SPARSE_RE}') THEN {_sparse(t)} "
-        f"WHEN starts_with(trim({t}), '[') AND ends_with(trim({t}), ']') THEN {_dense('trim(' + t + ')')} END)"
-    )
-
-
-TEXT_TO_VECTOR_SQL = f"SELECT dump_id, run_ref, {_vector('features_text')} AS values FROM vector_dumps"
-
-VECTOR_DUMP_EXAMPLES_SQL = (
-    "SELECT dump_id, run_ref, CAST(pos AS INTEGER) AS pos, value, label FROM ("
-    f"SELECT dump_id, run_ref, unnest(v) AS value, unnest(range(len(v))) AS pos, label FROM ("
-    f"SELECT dump_id, run_ref, {_vector('features_text')} AS v, "
-    f"CASE WHEN label_text IS NOT NULL THEN ({_dense('label_text')})[1] END AS label FROM vector_dumps) WHERE v IS NOT NULL)"
-)
-
-_NUM_RE = r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?"
-DENSE_RE = rf"^\[{_NUM_RE}(,{_NUM_RE})*\]$"
-SPARSE_FORM_RE = rf"^\((\d+),\[(\d+(,\d+)*)?\],\[({_NUM_RE}(,{_NUM_RE})*)?\]\)$"
-VECTOR_DUMP_VALIDATION_SQL = (
-    "SELECT kind, count(*) AS dumps, count(*) FILTER (WHERE label_text IN ('[0.0]', '[1.0]')) AS labelled, "
-    "CAST(max(width) AS INTEGER) AS width FROM ("
-    f"SELECT label_text, CASE WHEN features_text IS NULL THEN 'missing' "
-    f"WHEN regexp_matches(features_text, '{SPARSE_FORM_RE}') THEN 'sparse' "
-    f"WHEN regexp_matches(features_text, '{DENSE_RE}') THEN 'dense' ELSE 'malformed' END AS kind, "
-    f"CASE WHEN regexp_matches(features_text, '{SPARSE_FORM_RE}') THEN TRY_CAST(regexp_extract(features_text, '{SPARSE_RE}', 1) AS INTEGER) "
-    f"WHEN regexp_matches(features_text, '{DENSE_RE}') THEN len(string_split(features_text, ',')) END AS width "
-    "FROM vector_dumps) GROUP BY kind"
-)
-
-_SNAP_SIZES = (12, 10, 6, 1)
-NETWORK_SCORE_DUMPS_SQL = (
-    f"WITH f AS ({_FIRST_REPORTS}), last AS (SELECT train_id, max(round_no) AS round_no FROM f GROUP BY 1), "
-    f"m AS ({_MERGED.format(src='SELECT f.* FROM f JOIN last USING (train_id, round_no)')}), "
-    "nets AS (SELECT train_id, list(value ORDER BY pos) AS p FROM m GROUP BY 1), "
-    f"v AS (SELECT dump_id, x FROM (SELECT dump_id, {_vector('features_text')} AS x FROM vector_dumps) "
-    "WHERE len(x) = 12 AND list_count(x) = 12) "
-    f"SELECT nets.train_id, v.dump_id, {_forward('v.x', None, _SNAP_SIZES, 'tanh', lambda k: f'nets.p[{k + 1}]')} AS output "
-    "FROM nets, v"
-)
-
-HEADER = (
-    '"Test_Tag (0-OK, 1-Fail)",supply_v,load_ma,temp_c,leak_sccm,vib_g,'
-    "cycle_count,retest_count,fault_a,fault_b,fault_c"
-)
-_LINES = (
-    "SELECT upload_id, station_id, file_name, line_no, text, "
-    "CASE WHEN line_no = 0 THEN 'header' WHEN text = '' THEN 'empty' "
-    "WHEN len(string_split(text, ',')) = 11 THEN 'data' ELSE 'broken' END AS kind FROM ("
-    "SELECT upload_id, station_id, file_name, line_no, CASE WHEN line_no = 0 THEN "
-    "regexp_replace(regexp_replace(line, '\\r$', ''), '^\\x{FEFF}', '') ELSE regexp_replace(line, '\\r$', '') END AS text "
-    "FROM (SELECT DISTINCT * FROM upload_lines))"
-)
-_OK_FILES = f"SELECT upload_id FROM ({_LINES}) WHERE kind = 'header' AND text = '{HEADER}'"
-_KEPT = (
-    f"SELECT upload_id, line_no, string_split(text, ',') AS f FROM ({_LINES}) "
-    f"WHERE kind = 'data' AND upload_id IN ({_OK_FILES})"
-)
-_DECLARED = ("int", "double", "double", "double", "double", "double", "int", "int", "int", "int", "int")
-_COLS = ("test_tag", "supply_v", "load_ma", "temp_c", "leak_sccm", "vib_g", "cycle_count", "retest_count", "fault_a", "fault_b", "fault_c")
-
-
-def _field(i: int) -> str:
-    return f"NULLIF(f[{i + 1}], '')"
-
-
-UPLOAD_CSV_INGEST_TYPED_SQL = "SELECT upload_id, line_no, " + ", ".join(
-    f"{_int(_field(i)) if t == 'int' else _num(_field(i))} AS {c}" for i, (t, c) in enumerate(zip(_DECLARED, _COLS))
-) + f" FROM ({_KEPT})"
-STREAM_UPLOAD_INGEST_SQL = UPLOAD_CSV_INGEST_TYPED_SQL
-
-UPLOAD_FILE_REPORT_SQL = (
-    f"WITH l AS ({_LINES}), d AS (SELECT upload_id, count(*) AS deliveries FROM upload_lines WHERE line_no = 0 GROUP BY 1) "
-    f"SELECT l.upload_id, min(station_id) AS station_id, min(file_name) AS file_name, "
-    f"coalesce(bool_or(kind = 'header' AND text = '{HEADER}'), false) AS header_ok, "
-    "count(*) FILTER (WHERE kind = 'data') AS data_lines, count(*) FILTER (WHERE kind = 'empty') AS empty_lines, "
-    "count(*) FILTER (WHERE kind = 'broken') AS broken_lines, coalesce(any_value(d.deliveries), 0) AS deliveries "
-    "FROM l LEFT JOIN d ON d.upload_id = l.upload_id GROUP BY l.upload_id"
-)
-
-# RE2 has no look-ahead, so the header split for DuckDB uses the known header shape instead.
-_HEADER_COLS = (
-    "SELECT CAST(pos AS INTEGER) AS position, min(name) AS name FROM ("
-    "SELECT unnest(list_concat([regexp_extract(text, '^\"([^\"]*)\"', 1)], string_split(regexp_replace(text, '^\"[^\"]*\",', ''), ','))) AS name, "
-    "unnest(range(1 + len(string_split(regexp_replace(text, '^\"[^\"]*\",', ''), ',')))) AS pos "
-    f"FROM ({_LINES}) WHERE kind = 'header') GROUP BY 1"
-)
-SELECT_ROLES_SQL = f"SELECT position, name, CASE WHEN position = 0 THEN 'label' ELSE 'feature' END AS role FROM ({_HEADER_COLS})"
-
-
-def _flags(i: int) -> str:
-    x = _field(i)
-    return (
-        f"bool_and(CASE WHEN {x} IS NOT NULL THEN {_int(x)} IS NOT NULL END) AS i{i}, "
-        f"bool_and(CASE WHEN {x} IS NOT NULL THEN {_int(x, 'BIGINT')} IS NOT NULL END) AS l{i}, "
-        f"bool_and(CASE WHEN {x} IS NOT NULL THEN {_num(x)} IS NOT NULL END) AS d{i}, "
-        f"count(*) FILTER (WHERE f[{i + 1}] = '') AS e{i}"
-    )
-
-
-UPLOAD_SCHEMA_INFERENCE_SQL = (
-    f"WITH k AS (SELECT {', '.join(_flags(i) for i in range(11))}, count(*) AS n FROM ({_KEPT})), h AS ({_HEADER_COLS}) "
-    + " UNION ALL ".join(
-        f"SELECT {i} AS position, (SELECT name FROM h WHERE position = {i}) AS name, "
-        f"CASE WHEN i{i} THEN 'int' WHEN l{i} THEN 'bigint' WHEN d{i} THEN 'double' ELSE 'string' END AS inferred_type, "
-        f"e{i} AS empty_fields, n AS rows FROM k"
-        for i in range(11)
-    )
-)
+TABLES = ("test_runs", "specimens", "upload_lines", "vector_dumps", "param_snapshots", "stations")
 
-FOREST_CELL_MEANS_SQL = (
-    "SELECT CAST(CASE WHEN fault_a > 0 THEN 1 ELSE 0 END AS DOUBLE) AS a, CAST(CASE WHEN retest_count > 0 THEN 1 ELSE 0 END AS DOUBLE) AS b, "
-    f"count(*) AS rows, avg(label) AS prediction FROM ({_USABLE}) GROUP BY 1, 2"
-)
 
-STREAM_CLEAN_RUNS_SQL = CLEAN_FEATURES_ONLY_SQL
+def reference_sql() -> dict[str, str]:
+    """Job name -> reference SQL text, from the ``.sql`` files beside the jobs."""
+    out = {}
+    for folder in SQL_FOLDERS:
+        for name in sorted(os.listdir(folder)):
+            if name.endswith(".sql"):
+                with open(os.path.join(folder, name), encoding="utf-8") as f:
+                    out[name[: -len(".sql")]] = f.read()
+    return out
 
-ORACLES = {
-    "fill_null_strings": FILL_NULL_STRINGS_SQL,
-    "replace_null_tokens": REPLACE_NULL_TOKENS_SQL,
-    "cast_all_double": CAST_ALL_DOUBLE_SQL,
-    "clean_runs": CLEAN_RUNS_SQL,
-    "clean_features_only": CLEAN_FEATURES_ONLY_SQL,
-    "invalid_feature_counts": INVALID_FEATURE_COUNTS_SQL,
-    "quarantine_invalid_runs": QUARANTINE_INVALID_RUNS_SQL,
-    "zero_fill_features": ZERO_FILL_FEATURES_SQL,
-    "split_runs": SPLIT_RUNS_SQL,
-    "split_specimens": SPLIT_SPECIMENS_SQL,
-    "split_row_counts": SPLIT_ROW_COUNTS_SQL,
-    "assemble_run_features": ASSEMBLE_RUN_FEATURES_SQL,
-    "labeled_run_examples": LABELED_RUN_EXAMPLES_SQL,
-    "index_product_codes": INDEX_PRODUCT_CODES_SQL,
-    "index_runs_by_product": INDEX_RUNS_BY_PRODUCT_SQL,
-    "index_species": INDEX_SPECIES_SQL,
-    "standardize_fit_runs": STANDARDIZE_FIT_RUNS_SQL,
-    "standardize_apply_runs": STANDARDIZE_APPLY_RUNS_SQL,
-    "standardize_specimens": STANDARDIZE_SPECIMENS_SQL,
-    "rmse_fixed_rule": RMSE_FIXED_RULE_SQL,
-    "constant_baseline_rmse": CONSTANT_BASELINE_RMSE_SQL,
-    "majority_baseline_accuracy": MAJORITY_BASELINE_ACCURACY_SQL,
-    "confusion_matrix_species": CONFUSION_MATRIX_SPECIES_SQL,
-    "classification_report_species": CLASSIFICATION_REPORT_SPECIES_SQL,
-    "mlp_predict": MLP_PREDICT_SQL,
-    "confusion_matrix_binary": CONFUSION_MATRIX_BINARY_SQL,
-    "classification_report_binary": CLASSIFICATION_REPORT_BINARY_SQL,
-    "mlp_predict_species": MLP_PREDICT_SPECIES_SQL,
-    "average_parameters": AVERAGE_PARAMETERS_SQL,
-    "stream_param_averaging": STREAM_PARAM_AVERAGING_SQL,
-    "round_loss_summary": ROUND_LOSS_SUMMARY_SQL,
-    "text_to_vector": TEXT_TO_VECTOR_SQL,
-    "vector_dump_examples": VECTOR_DUMP_EXAMPLES_SQL,
-    "vector_dump_validation": VECTOR_DUMP_VALIDATION_SQL,
-    "network_score_dumps": NETWORK_SCORE_DUMPS_SQL,
-    "upload_csv_ingest_typed": UPLOAD_CSV_INGEST_TYPED_SQL,
-    "stream_upload_ingest": STREAM_UPLOAD_INGEST_SQL,
-    "upload_file_report": UPLOAD_FILE_REPORT_SQL,
-    "select_roles": SELECT_ROLES_SQL,
-    "upload_schema_inference": UPLOAD_SCHEMA_INFERENCE_SQL,
-    "forest_cell_means": FOREST_CELL_MEANS_SQL,
-    "stream_clean_runs": STREAM_CLEAN_RUNS_SQL,
-}
 
-TABLES = ("test_runs", "specimens", "upload_lines", "vector_dumps", "param_snapshots", "stations")
+ORACLES = reference_sql()
 
 
 def register_tables(con, root: str) -> None:
