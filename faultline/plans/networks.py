@@ -11,8 +11,6 @@ mini-batch steps, for 15 epochs.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,16 +39,6 @@ def species_spec(k: int) -> net.NetworkSpec:
     return net.NetworkSpec((len(S.MEASUREMENTS),) + HIDDEN + (k,), "softmax_xent")
 
 
-def sine_weights(n: int) -> list[float]:
-    """Fixed test weights: parameter i is 0.1 * sin(i + 1)."""
-    return [0.1 * math.sin(i + 1) for i in range(n)]
-
-
-def cosine_weights(n: int) -> list[float]:
-    """Fixed test weights: parameter i is 0.1 * cos(i + 1)."""
-    return [0.1 * math.cos(i + 1) for i in range(n)]
-
-
 # --- scoring with given weights --------------------------------------------------
 
 
@@ -59,35 +47,30 @@ def standardized_runs(spark: SparkSession, root: str) -> DataFrame:
     return R.standardized_examples(ex, R.fit_run_scaling(ex))
 
 
-def mlp_predict(spark: SparkSession, root: str) -> DataFrame:
-    """Output of the fixed-weight binary network for every standardized record."""
-    df = standardized_runs(spark, root)
-    params = sine_weights(netexpr.param_count(BINARY_SIZES))
-    return df.select(R.KEY, "uploaded_at", "part", netexpr.tanh_output(F.col("features"), params, BINARY_SIZES).alias("output"))
+def score_runs(standardized: DataFrame, params) -> DataFrame:
+    """``run_id, uploaded_at, part, output`` of a given binary network on standardized run records."""
+    out = netexpr.tanh_output(F.col("features"), list(params), BINARY_SIZES)
+    return standardized.select(R.KEY, "uploaded_at", "part", out.alias("output"))
 
 
-def mlp_predict_species(spark: SparkSession, root: str) -> DataFrame:
-    """Class probabilities and predicted class of the fixed-weight species network."""
-    df = S.specimens(spark, root)
-    k = int(S.species_dictionary(df).count())
-    sizes = species_spec(k).sizes
-    params = cosine_weights(netexpr.param_count(sizes))
-    st = S.standardized_specimens(df).select(S.KEY, "part", "features")
-    scored = netexpr.network_output(st, "features", params, sizes, head="softmax", out="probs")
+def score_specimens(standardized: DataFrame, params, k: int) -> DataFrame:
+    """``specimen_id, part, probs, prediction`` of a given k-class network on standardized specimens."""
+    rows = standardized.select(S.KEY, "part", "features")
+    scored = netexpr.network_output(rows, "features", list(params), species_spec(k).sizes, head="softmax", out="probs")
     return scored.select(S.KEY, "part", "probs", metrics.argmax_class(F.col("probs")).alias("prediction"))
 
 
-def confusion_matrix_binary(spark: SparkSession, root: str) -> DataFrame:
-    """Actual against predicted class of the fixed-weight network on the test part."""
-    df = standardized_runs(spark, root).where(F.col("part") == "test")
-    params = sine_weights(netexpr.param_count(BINARY_SIZES))
-    out = netexpr.tanh_output(F.col("features"), params, BINARY_SIZES)
-    scored = df.select("label", metrics.threshold_class(out).alias("prediction"))
-    return metrics.confusion_matrix(scored, F.col("label"), F.col("prediction"), 2)
+def binary_confusion(scored: DataFrame) -> DataFrame:
+    """All four (label, prediction) cells of network outputs; class 1 when ``output`` exceeds 0.5."""
+    classes = scored.select("label", metrics.threshold_class(F.col("output")).alias("prediction"))
+    return metrics.confusion_matrix(classes, F.col("label"), F.col("prediction"), 2)
 
 
-def classification_report_binary(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.classification_report(confusion_matrix_binary(spark, root))
+def score_test_runs(spark: SparkSession, root: str, params) -> DataFrame:
+    """Test-part records with their label and the output of a given binary network."""
+    st = standardized_runs(spark, root).where(F.col("part") == "test")
+    out = netexpr.tanh_output(F.col("features"), list(params), BINARY_SIZES)
+    return st.select("label", out.alias("output"))
 
 
 # --- training ---------------------------------------------------------------------------
@@ -164,20 +147,20 @@ def mlp_resume_after_stop(
     return spark.createDataFrame(rows, "pos int, uninterrupted double, resumed double")
 
 
-def mlp_one_round(spark: SparkSession, root: str, workspace: str | None = None) -> DataFrame:
-    """One averaging round from the fixed weights: per-shard local steps, then the weighted merge.
+def one_round(spark: SparkSession, root: str, theta, workspace: str | None = None) -> DataFrame:
+    """One averaging round from ``theta``: per-shard local steps, then the weighted merge.
 
     The shard replicas are merged by the same Spark aggregation that merges
     reported replicas (:func:`faultline.operators.averaging.weighted_merge`).
     One row per position: ``value``, ``workers`` and ``rows``.
     """
-    out = new_workspace(spark, "mlp_one_round", workspace)
+    out = new_workspace(spark, "one_round", workspace)
     ship_package(spark)
     st = standardized_runs(spark, root)
     settings = BINARY_SETTINGS
     path = trainer.prepare_shards(st.where(F.col("part") == "train"), [R.KEY, "uploaded_at"], f"{out}/shards", settings)
     spec = binary_spec()
-    theta = np.array(sine_weights(spec.n_params))
+    theta = np.asarray(theta, dtype=float)
     fn = trainer.shard_function(theta, np.zeros_like(theta), spec, settings.batch_size)
     replicas = (
         spark.read.parquet(path)

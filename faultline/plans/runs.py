@@ -243,17 +243,14 @@ def standardize_apply_runs(spark: SparkSession, root: str) -> DataFrame:
 # --- baselines -----------------------------------------------------------------
 
 
-def fixed_rule_score(vector: Column) -> Column:
-    """A hand-written failure score from fault_a and retest_count, capped at 1."""
-    fault_a = vector[RUN_FEATURES.index("fault_a")]
-    retest = vector[RUN_FEATURES.index("retest_count")]
-    return F.least(F.lit(1.0), F.lit(0.05) + F.lit(0.5) * fault_a + F.lit(0.2) * F.least(retest, F.lit(2.0)))
+def test_examples(spark: SparkSession, root: str) -> DataFrame:
+    """The 'test' rows of the labelled run examples, each copy kept."""
+    return labeled_examples(runs(spark, root)).where(F.col("part") == "test")
 
 
-def rmse_fixed_rule(spark: SparkSession, root: str) -> DataFrame:
-    """RMSE of the fixed rule against the tag on the test part."""
-    test = labeled_examples(runs(spark, root)).where(F.col("part") == "test")
-    return metrics.rmse(test, fixed_rule_score(F.col("features")), F.col("label"))
+def feature(name: str) -> Column:
+    """One cleaned feature of the assembled ``features`` vector, by name."""
+    return F.col("features")[RUN_FEATURES.index(name)]
 
 
 def constant_baseline(examples: DataFrame) -> DataFrame:

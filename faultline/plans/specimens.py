@@ -94,34 +94,16 @@ def standardize_specimens(spark: SparkSession, root: str) -> DataFrame:
     return standardized_specimens(specimens(spark, root)).select(KEY, "part", "features", "class")
 
 
-def petal_rule_scores(petal_length: Column) -> Column:
-    """A fixed three-class score from petal length: closeness to 4.3, 1.5 and 5.5 cm."""
-    return F.array(
-        -F.abs(petal_length - F.lit(4.3)),
-        -F.abs(petal_length - F.lit(1.5)),
-        -F.abs(petal_length - F.lit(5.5)),
-    )
-
-
-def species_confusion(df: DataFrame) -> tuple[DataFrame, int]:
-    dictionary = species_dictionary(df)
-    k = dictionary.count()
-    test = standardized_specimens(df).where(F.col("part") == "test")
-    scored = test.select(F.col("class").alias("label"), metrics.argmax_class(petal_rule_scores(F.col("petal_length"))).alias("prediction"))
-    return metrics.confusion_matrix(scored, F.col("label"), F.col("prediction"), int(k)), int(k)
-
+def species_confusion(df: DataFrame, scores: Column) -> tuple[DataFrame, list[str]]:
+    """Confusion table of held-out specimens for per-class ``scores`` (largest wins), and the class names.
 
-def confusion_matrix_species(spark: SparkSession, root: str) -> DataFrame:
-    """Actual against predicted species on the test part, for the petal-length rule."""
-    return species_confusion(specimens(spark, root))[0]
-
-
-def classification_report_species(spark: SparkSession, root: str) -> DataFrame:
-    """Per-species and macro precision, recall and F1 of the petal-length rule."""
-    df = specimens(spark, root)
-    conf, _ = species_confusion(df)
+    ``scores`` is an array expression over the standardized specimen rows
+    (which keep ``petal_length`` and the other raw columns for scoring rules).
+    """
     names = species_names(species_dictionary(df))
-    return metrics.classification_report(conf, names)
+    test = standardized_specimens(df).where(F.col("part") == "test")
+    scored = test.select(F.col("class").alias("label"), metrics.argmax_class(scores).alias("prediction"))
+    return metrics.confusion_matrix(scored, F.col("label"), F.col("prediction"), len(names)), names
 
 
 def majority_specimens(spark: SparkSession, root: str) -> DataFrame:
