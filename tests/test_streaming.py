@@ -65,7 +65,7 @@ def test_upload_stream_any_order_redelivery_and_restart(spark, sf001, scratch):
     got = read_batches(spark, f"{out}/typed", upload_ingest.TYPED_SCHEMA)
     con = duckdb.connect()
     oracles.register_tables(con, sf001)
-    cur = con.execute(oracles.UPLOAD_CSV_INGEST_TYPED_SQL)
+    cur = con.execute(oracles.ORACLES["upload_csv_ingest_typed"])
     assert got.columns == [d[0] for d in cur.description]
     assert_same_rows(got.collect(), cur.fetchall())
 
@@ -80,4 +80,4 @@ def test_param_stream_counts_each_report_once(spark, sf001, scratch):
     run_to_end(param_averaging.start(folder_stream(spark, inbox, snaps.schema, 1), out, ck))
     con = duckdb.connect()
     oracles.register_tables(con, sf001)
-    assert_same_rows(param_averaging.current_values(spark, out).collect(), con.execute(oracles.AVERAGE_PARAMETERS_SQL).fetchall())
+    assert_same_rows(param_averaging.current_values(spark, out).collect(), con.execute(oracles.ORACLES["average_parameters"]).fetchall())
