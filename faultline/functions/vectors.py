@@ -101,12 +101,15 @@ def parse_sparse(text: Column) -> Column:
         F.transform(F.split(val_text, ",", -1), _parse_field)
     )
 
-    def at(i: Column) -> Column:
-        hit = F.array_position(idx, i)
-        return F.when(hit > 0, F.element_at(vals, hit.cast("int"))).otherwise(F.lit(0.0))
+    # One pass over the listed (index, value) pairs, last pair first, so the
+    # first listing of a repeated index wins; the index and value text are
+    # parsed once per row rather than once per position.
+    def place(acc: Column, pair: Column) -> Column:
+        return F.transform(acc, lambda x, j: F.when(j == pair["i"], pair["v"]).otherwise(x))
 
+    pairs = F.reverse(F.arrays_zip(idx.alias("i"), vals.alias("v")))
     return F.when(n <= 0, F.array().cast("array<double>")).otherwise(
-        F.transform(F.sequence(F.lit(0), n - 1), at)
+        F.aggregate(pairs, F.array_repeat(F.lit(0.0), n), place)
     )
 
 
