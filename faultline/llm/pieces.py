@@ -116,7 +116,12 @@ def _with_digests(block: pa.RecordBatch, ids: np.ndarray, begin: np.ndarray, seg
     )
 
 
-def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
+def model_path() -> str:
+    """The model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
+
+
+def encode_texts(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     """``(doc_id, ids, decoded)`` for every row: the ids of its whole text and the text they stand for.
 
     The ids are those of the sentencepiece library, with the begin and end ids around
@@ -124,22 +129,21 @@ def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
     may repeat; columns other than ``doc_id`` and ``text`` are ignored.
     """
     ship_package(docs.sparkSession)
-    model = read_model(docs.sparkSession, model_path)
+    model = read_model(docs.sparkSession, model_file or model_path())
     return docs.select("doc_id", "text").mapInArrow(_encoded(model, _with_ids), "doc_id long, ids array<int>, decoded string")
 
 
-def encoding_digests(docs: DataFrame, model_path: str) -> DataFrame:
+def encoding_digests(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     """As ``encode_texts``, but with the number of ids and SHA-256 digests of both results.
 
     The ids are digested as little-endian unsigned 32-bit numbers, the decoded text as UTF-8.
     """
     ship_package(docs.sparkSession)
-    model = read_model(docs.sparkSession, model_path)
+    model = read_model(docs.sparkSession, model_file or model_path())
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
     return docs.select("doc_id", "text").mapInArrow(_encoded(model, _with_digests), schema)
 
 
-def encoded_documents(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
-    """Digests of the encoded and decoded texts of all documents; the model lies in ``tokenizers``, by default $TOKENIZER_DIR."""
-    folder = tokenizers or os.environ["TOKENIZER_DIR"]
-    return encoding_digests(read_table(spark, root, "documents"), os.path.join(folder, MODEL_FILE))
+def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of the encoded and decoded texts of all documents, with the model that TOKENIZER_DIR holds."""
+    return encoding_digests(read_table(spark, root, "documents"))
