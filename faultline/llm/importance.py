@@ -73,7 +73,7 @@ def _score(ratio: np.ndarray):
         for block in text_blocks.small_blocks(batches):
             buckets, owner = ngrams(block.column("text"))
             count = np.bincount(owner, minlength=block.num_rows)
-            total = np.bincount(owner, ratio[buckets], minlength=block.num_rows)
+            total = np.bincount(owner, ratio[buckets], minlength=block.num_rows).astype(float)
             yield pa.RecordBatch.from_arrays(
                 [block.column("doc_id"), pa.array(count), pa.array(total), pa.array(total / (count + PRIOR_IN_TEXT))],
                 ["doc_id", "n_ngrams", "log_ratio", "nearness"],
