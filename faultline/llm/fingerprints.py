@@ -14,15 +14,16 @@ aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faultline.llm.components import saved
 from faultline.llm.line_rules import LOWER, UPPER, word_list
-from faultline.llm.ranks import running_total
 from faultline.sources.tables import read_table
 
 PLACES = 32
+#: Slices that the ids are cut into when each document is put beside the next one.
+SLICES = 1024
 
 
 def _uniform(bits: str, shift: int) -> str:
@@ -73,6 +74,11 @@ def as_text(places: Column) -> Column:
     return F.lower(F.array_join(F.transform(places, lambda p: F.lpad(F.hex(p), 8, "0")), ""))
 
 
+def _digits(fingerprint: Column) -> Column:
+    """The places of a fingerprint that is given as text."""
+    return F.transform(F.sequence(F.lit(0), F.lit(PLACES - 1)), lambda k: F.substring(fingerprint, k * 8 + 1, F.lit(8)))
+
+
 def likeness(a: Column, b: Column) -> Column:
     """The share of equal places, an estimate of the generalised Jaccard similarity."""
     equal = F.filter(F.arrays_zip(a.alias("a"), b.alias("b")), lambda p: p["a"] == p["b"])
@@ -80,15 +86,25 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def with_next(docs: DataFrame) -> DataFrame:
-    """Each row's place by falling ``doc_id`` as ``place`` (from 1), and ``next_place``; after the last comes the first.
+    """``doc_id``, ``row``, ``text`` and ``next_text`` for every row, partitioned by ``slice``.
 
-    Takes ``doc_id`` and columns to keep. A NULL id comes last. No task sorts more than a slice of the ids.
+    The next document has the next smaller ``doc_id``; after the last comes the first, and
+    a NULL id stands last. The ids are cut into slices of equal width and only the rows of
+    a slice are sorted together; each slice ends with the first text of the one after it.
     """
-    bounds = docs.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n")).first()
-    low, high = float(bounds.low or 0), float(bounds.high or 0)
-    falling = F.coalesce((F.lit(high) - F.col("doc_id")) / (high - low + 1), F.lit(0.9999999))
-    placed = running_total(docs.withColumn("_all", F.lit(0)), ["_all"], falling, ["row"], F.lit(1), "place").drop("_all")
-    return placed.withColumn("next_place", F.col("place") % max(bounds.n, 1) + 1)
+    bounds = docs.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).first()
+    low, high = bounds.low or 0, bounds.high or 0
+    part = F.coalesce(F.floor((F.lit(high) - F.col("doc_id")) / float(high - low + 1) * SLICES), F.lit(SLICES - 1)).cast("int")
+    docs = docs.withColumn("slice", part)
+    falling = [F.col("doc_id").desc_nulls_last(), F.col("row")]
+    # The first row of every slice, at most SLICES of them, and the slice that it follows.
+    heads = docs.groupBy("slice").agg(F.min(F.struct((-F.col("doc_id")).alias("id"), F.col("row"))).alias("head")).withColumn("_all", F.lit(0))
+    order = Window.partitionBy("_all").orderBy("slice")
+    every = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    heads = heads.select(F.col("head.row").alias("row"), F.coalesce(F.lag("slice").over(order), F.last("slice").over(every)).alias("slice"))
+    first_texts = docs.select("row", F.col("text").alias("after")).join(F.broadcast(heads), "row").select("slice", "after")
+    inside = docs.withColumn("inner", F.lead("text").over(Window.partitionBy("slice").orderBy(*falling)))
+    return inside.join(first_texts, "slice").select("slice", "row", "doc_id", "text", F.coalesce("inner", "after").alias("next_text"))
 
 
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
@@ -100,35 +116,25 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").select(
         "doc_id", F.coalesce("text", F.lit("")).alias("text"), F.monotonically_increasing_id().alias("row")
     )
-    order = saved(with_next(docs.select("doc_id", "row", F.length("text").cast("long").alias("n_chars"))), "fingerprints")
-    # What each document lends to the one before it: as many characters as that one gives up.
-    borrower = order.select(
-        F.col("next_place").alias("place"), F.col("place").alias("to_place"), F.expr("cast(n_chars div 2 as int)").alias("half")
-    )
-    lent = docs.select("row", "text").join(order.select("row", "place").join(borrower, "place"), "row")
-    lent = lent.select(F.col("to_place").alias("place"), F.substring("text", F.lit(1), F.col("half")).alias("tail"))
-    own = docs.select("row", "text").join(order.select("row", "place", "doc_id", "n_chars"), "row").drop("row")
-    both = own.join(lent, "place")
-    edited = F.concat(F.substring("text", F.lit(1), F.expr("cast(n_chars - n_chars div 2 as int)")), F.col("tail"))
-    both = both.withColumn("edited", edited).withColumn("edited_sha256", F.sha2(F.col("edited").cast("binary"), 256))
-    kinds = F.explode(F.array(F.struct(F.lit(0).alias("kind"), F.col("text").alias("t")), F.struct(F.lit(1).alias("kind"), F.col("edited").alias("t"))))
-    texts = both.select("place", kinds.alias("k")).select("place", F.col("k.kind").alias("kind"), F.col("k.t").alias("text"))
-    found = fingerprint_places(texts, ["place", "kind"])
-    found = found.groupBy("place").agg(
-        F.max(F.when(F.col("kind") == 0, F.col("places"))).alias("places"), F.max(F.when(F.col("kind") == 1, F.col("places"))).alias("edited_places")
-    )
-    found = saved(found.join(both.select("place", "edited_sha256"), "place"), "fingerprints")
-    following = found.select(F.col("place").alias("next_place"), F.col("places").alias("next_places"))
-    return (
-        order.join(found, "place")
-        .join(following, "next_place")
-        .select(
-            "doc_id",
-            "n_chars",
-            "edited_sha256",
-            as_text(F.col("places")).alias("fingerprint"),
-            as_text(F.col("edited_places")).alias("edited_fingerprint"),
-            likeness(F.col("places"), F.col("edited_places")).alias("near_edited"),
-            likeness(F.col("places"), F.col("next_places")).alias("near_next"),
-        )
+    both = with_next(docs).withColumn("n_chars", F.length("text"))
+    half = F.expr("cast(n_chars div 2 as int)")
+    edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars") - half), F.substring("next_text", F.lit(1), half))
+    both = both.withColumn("edited", edited).withColumn("sha", F.unhex(F.sha2(F.col("edited").cast("binary"), 256)))
+    kinds = F.array(*(F.struct(F.lit(k).alias("kind"), F.col(t).alias("text")) for k, t in enumerate(("text", "edited"))))
+    keys = ["slice", "row", "doc_id", "n_chars", "sha"]
+    texts = both.select(*keys, F.explode(kinds).alias("k")).select(*keys, "k.kind", "k.text")
+    # Rows are dealt by slice already, so none of this moves them.
+    places = fingerprint_places(texts, [*keys, "kind"])
+    own, other = (F.max(F.when(F.col("kind") == k, F.col("places"))) for k in (0, 1))
+    found = saved(places.groupBy(*keys).agg(own.alias("places"), other.alias("edited_places")), "fingerprints")
+    # On the short fingerprints the next document is found the same way.
+    light = with_next(found.select("doc_id", "row", as_text(F.col("places")).alias("text")))
+    return light.join(found.select("row", "n_chars", "sha", "places", "edited_places"), "row").select(
+        "doc_id",
+        F.col("n_chars").cast("long").alias("n_chars"),
+        F.lower(F.hex("sha")).alias("edited_sha256"),
+        F.col("text").alias("fingerprint"),
+        as_text(F.col("edited_places")).alias("edited_fingerprint"),
+        likeness(F.col("places"), F.col("edited_places")).alias("near_edited"),
+        likeness(_digits(F.col("text")), _digits(F.col("next_text"))).alias("near_next"),
     )
