@@ -103,10 +103,11 @@ def _examples(table: np.ndarray):
         for block in text_blocks.small_blocks(batches):
             hashes, sentence, owner, _ = features(block.column("text"))
             which, place = _lookup(table, hashes)
-            doc = owner[sentence[which]]
-            order = np.argsort(doc, kind="stable")
-            bounds = np.searchsorted(doc[order], np.arange(block.num_rows + 1)).astype(np.int32)
-            lists = (pa.ListArray.from_arrays(pa.array(bounds), pa.array(x[order].astype(np.int32))) for x in (sentence[which], place))
+            # A feature counts once in a sentence; sentences follow the order of their texts.
+            pairs = np.unique(sentence[which] * FEATURES + place)
+            held, place = pairs // FEATURES, pairs % FEATURES
+            bounds = np.searchsorted(owner[held], np.arange(block.num_rows + 1)).astype(np.int32)
+            lists = (pa.ListArray.from_arrays(pa.array(bounds), pa.array(x.astype(np.int32))) for x in (held, place))
             count = np.maximum(np.bincount(owner, minlength=block.num_rows), 1)
             yield pa.RecordBatch.from_arrays([block.column("toxic"), pa.array(count), *lists], ["toxic", "sentences", "sentence", "feature"])
 
@@ -172,14 +173,14 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     if not rows.num_rows:
         return Model(table)
     sizes = np.diff(rows["sentence"].combine_chunks().offsets.to_numpy())
-    sentence = rows["sentence"].combine_chunks().flatten().to_numpy().astype(np.int64)
-    feature = rows["feature"].combine_chunks().flatten().to_numpy().astype(np.int64)
-    doc = np.repeat(np.arange(rows.num_rows), sizes)
-    # A feature counts once in a sentence.
-    triples = np.unique(np.stack([doc, sentence, feature]), axis=1)
-    pairs, place = np.unique(triples[:2], axis=1, return_inverse=True)
-    plain = rows["sentences"].to_numpy() - np.bincount(pairs[0], minlength=rows.num_rows)
-    return Model(table).fit(rows["toxic"].to_numpy() > 0, plain, pairs[0], place.reshape(-1), triples[2])
+    sentence = rows["sentence"].combine_chunks().flatten().to_numpy()
+    feature = rows["feature"].combine_chunks().flatten().to_numpy()
+    doc = np.repeat(np.arange(rows.num_rows, dtype=np.int32), sizes)
+    # The features of a sentence follow each other.
+    new = np.append(True, (doc[1:] != doc[:-1]) | (sentence[1:] != sentence[:-1]))[: len(doc)]
+    owner = doc[new]
+    plain = rows["sentences"].to_numpy() - np.bincount(owner, minlength=rows.num_rows)
+    return Model(table).fit(rows["toxic"].to_numpy() > 0, plain, owner, np.cumsum(new) - 1, feature)
 
 
 def _score(model: Model):
