@@ -1,12 +1,10 @@
 """Worker parameter reports merged continuously into one network per job and round.
 
-Retried reports (same job, round and worker) are dropped across batches by
-``dropDuplicatesWithinWatermark`` on the report time; the stream arrives in
-report-time order, so the first copy kept is the earliest. A streaming
-aggregation per (job, round, position) keeps the weighted sums, and every
-batch writes the rounds it changed (update mode). The current result is the
-latest written version of each (job, round, position), so a late report of
-an old round simply updates that round.
+Every batch first stores its reports in a folder of its own, then merges the
+rounds that it touched anew from all stored reports, as the batch job does. So a
+retried report counts once and a late one still counts, however late it comes,
+and a replayed batch only overwrites itself. The current result is the latest
+written version of each (job, round, position).
 """
 
 from __future__ import annotations
@@ -16,24 +14,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from faultline.operators.averaging import weighted_merge
+from faultline.operators.averaging import average_parameters
 from faultline.session import new_workspace
-from faultline.streaming.common import batch_writer, run_to_end, table_stream
+from faultline.streaming.common import run_to_end, table_stream
 
-RETRY_WINDOW = "1 hour"
 RESULT_SCHEMA = "train_id bigint, round_no int, pos int, value double, workers bigint, rows bigint"
 
 
 def start(reports: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    unique = reports.withWatermark("reported_at", RETRY_WINDOW).dropDuplicatesWithinWatermark(
-        ["train_id", "round_no", "worker"]
-    )
-    merged = weighted_merge(unique)
-    writer = (
-        merged.writeStream.outputMode("update")
-        .foreachBatch(batch_writer({"updates": lambda b: b}, out))
-        .option("checkpointLocation", checkpoint)
-    )
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.write.mode("overwrite").parquet(f"{out}/reports/batch={batch_id}")
+        stored = spark.read.parquet(f"{out}/reports")
+        touched = stored.where(F.col("batch") == batch_id).select("train_id", "round_no").distinct()
+        merged = average_parameters(stored.drop("batch").join(touched, ["train_id", "round_no"], "left_semi"))
+        merged.write.mode("overwrite").parquet(f"{out}/updates/batch={batch_id}")
+
+    writer = reports.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 

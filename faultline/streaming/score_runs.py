@@ -1,11 +1,9 @@
 """Arriving test-run records scored by a previously fitted forest.
 
-The model is loaded once before the stream starts. Records with ten usable
-features are scored; exact repeats of a record (same run id and upload time)
-are dropped by streaming de-duplication keyed on the upload time, so one
-score per record reaches the file sink, whose commit log makes restarts
-exactly-once. The stream arrives in upload order, so the watermark never
-passes a record before it arrives; its delay only bounds de-duplication state.
+The model is loaded once before the stream starts. Every record with ten usable
+features is scored when it arrives, however late; the sink's commit log makes
+restarts exactly-once. Repeats of a record (same run id and upload time) get
+the same score, and reading the scores keeps one of them.
 """
 
 from __future__ import annotations
@@ -20,17 +18,14 @@ from faultline.plans import runs as R
 from faultline.session import new_workspace
 from faultline.streaming.common import run_to_end, table_stream
 
-DEDUP_DELAY = "30 days"
-
 
 def start(records: DataFrame, model_path: str, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     model = forest.load_forest(model_path)
     rows = records.select(R.KEY, "uploaded_at", *clean.clean_columns(records, R.RUN_FEATURES)).where(
         clean.all_good(R.RUN_FEATURES)
     )
-    unique = rows.withWatermark("uploaded_at", DEDUP_DELAY).dropDuplicates([R.KEY, "uploaded_at"])
     scored = forest.score(
-        model, unique.select(R.KEY, "uploaded_at", features.assemble(R.RUN_FEATURES).alias("features")), out_col="score"
+        model, rows.select(R.KEY, "uploaded_at", features.assemble(R.RUN_FEATURES).alias("features")), out_col="score"
     ).select(R.KEY, "uploaded_at", F.col("score").cast("double"))
     writer = (
         scored.writeStream.format("parquet")
@@ -42,9 +37,14 @@ def start(records: DataFrame, model_path: str, out: str, checkpoint: str, availa
     return writer.start()
 
 
+def current_scores(spark: SparkSession, path: str) -> DataFrame:
+    """One score per record from all that the stream has written to ``path``."""
+    return spark.read.parquet(path).dropDuplicates([R.KEY, "uploaded_at"])
+
+
 def stream_score_runs(spark: SparkSession, root: str, workspace: str | None = None) -> DataFrame:
     """Fit and save the forest once, then score the whole delivered stream; returns the scores."""
     out = new_workspace(spark, "stream_score_runs", workspace)
     _, model_path = forests.fit_run_forest(spark, root, out)
     run_to_end(start(table_stream(spark, root, R.TABLE), model_path, f"{out}/scores", f"{out}/checkpoint"))
-    return spark.read.parquet(f"{out}/scores")
+    return current_scores(spark, f"{out}/scores")
