@@ -1,21 +1,21 @@
 """Log probabilities of texts under a small causal self-attention model, trained in NumPy.
 
-Texts are lower-cased and cut into subword ids, with an end id after each text. The model
-is one layer of causal self-attention over embeddings of token classes: the most frequent
-ids are classes of their own, the others share classes by frequency. It predicts the
-class of the next id, and counts over the whole training text give the id within its
-class, so a text's probability is a proper one over all ids.
+Texts are lower-cased and cut into subword ids, with an end id after each text. The most
+frequent ids are units of their own and all others share one. Counts over the whole
+training text say how often a unit follows another. One layer of causal self-attention
+over the units so far corrects these odds: it raises or lowers each of a few classes of
+units, where a class holds units that follow similar ones. The corrected odds are scaled
+to a sum of 1, so a text's probability is a proper one over all ids.
 
 A long text is scored in overlapping windows. The first positions of a window repeat the
 end of the one before and only lend context, so that each id is scored once.
 
-Training is spread over the cluster: every task trains a replica on a share of the windows
-of all training texts, and the replicas are averaged after each round.
+Training is spread over the cluster: every task trains a replica on its share of the
+training texts, and the replicas are averaged after each round.
 """
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,41 +25,41 @@ from pyspark.sql import functions as F
 
 from faultline.llm import text_blocks
 from faultline.llm.components import saved
+from faultline.llm.pieces import model_path, read_model
 from faultline.session import ship_package
 from faultline.sources.tables import read_table
 
-TOKENIZER_FILE = "word_bpe_49k.json"
-CLASSES = 256
-WIDTH = 24
+UNITS = 1024
+CLASSES = 64
+WIDTH = 16
 WINDOW = 32
 CONTEXT = 8
-#: One window of so many goes into training in each round, or more where that would be fewer than ``LEAST_WINDOWS``.
+#: Each round trains on one text of so many, or on more where these would have fewer ids than ``LEAST_IDS``.
 TRAIN_EVERY = 24
-LEAST_WINDOWS = 100_000
+LEAST_IDS = 2_000_000
 ROUNDS = 3
 RATE = 0.01
 BATCH = 64
-#: Words that are counted on the driver's side of the base score at most; rarer ones are joined by Spark.
+#: A unit's own followers count in full from about so many occurrences on; before, the general frequencies help out.
+PRIOR = 50.0
+#: Words that each task looks up by itself for the base score; rarer ones are joined by Spark.
 FREQUENT_WORDS = 100_000
 
 
 class Subwords:
     """Subword ids of whole texts; every distinct word of a block is segmented once."""
 
-    def __init__(self, model: str):
-        from tokenizers import Tokenizer
+    def __init__(self, model: bytes):
+        import sentencepiece
 
-        self.tokenizer = Tokenizer.from_str(model)
-        self.tokenizer.encode_special_tokens = True
-        self.size = self.tokenizer.get_vocab_size()
-        self.end = self.size
+        self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self.end = self.model.vocab_size()
+        self.size = self.end + 1
 
     def ids(self, words: text_blocks.Spans) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each text with an end id, and where each text's begin."""
-        hashes = words.hashes()
-        _, first, entry = np.unique(hashes, return_index=True, return_inverse=True)
-        strings = [w.decode("utf-8", "replace") for w in words.strings(first)]
-        made = [e.ids for e in self.tokenizer.encode_batch(strings, add_special_tokens=False)]
+        _, first, entry = np.unique(words.hashes(), return_index=True, return_inverse=True)
+        made = self.model.encode([w.decode("utf-8", "replace") for w in words.strings(first)], num_threads=1)
         size = np.array([len(m) for m in made], np.int64)
         begin = np.concatenate([[0], np.cumsum(size)]).astype(np.int64)
         flat = np.fromiter((i for m in made for i in m), np.int64, int(begin[-1]))
@@ -71,6 +71,10 @@ class Subwords:
         out[inside] = flat[np.repeat(begin[entry] - before[:-1], size[entry]) + np.arange(before[-1])]
         return out, texts
 
+    def before(self, ids: np.ndarray) -> np.ndarray:
+        """The id before each one; a text follows the end of another."""
+        return np.concatenate([[self.end], ids[:-1]])
+
 
 def windows(begin: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where each window starts in the ids, its length, and how many of its ids only lend context."""
@@ -83,48 +87,86 @@ def windows(begin: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return start, np.minimum(WINDOW, begin[1:][owner] - start), np.where(k > 0, CONTEXT, 0)
 
 
-SHAPES = {"embed": (CLASSES + 1, WIDTH), "place": (WINDOW, WIDTH), "q": (WIDTH, WIDTH), "k": (WIDTH, WIDTH), "v": (WIDTH, WIDTH), "out": (WIDTH, CLASSES), "bias": (1, CLASSES)}
+class Followers:
+    """How often units follow each other in the training text, and the classes of units."""
+
+    def __init__(self, unit: np.ndarray, counts: np.ndarray, pairs: np.ndarray):
+        """``unit`` and ``counts`` have an entry for each id, ``pairs`` a row for each unit and a column for each follower."""
+        self.unit = unit
+        smoothed = counts + 0.5
+        totals = np.bincount(unit, smoothed, minlength=UNITS)
+        self.within = np.log(smoothed / totals[unit]).astype(np.float32)
+        general = (totals + 1e-9) / (totals + 1e-9).sum()
+        odds = (pairs + PRIOR * general) / (pairs.sum(axis=1, keepdims=True) + PRIOR)
+        self.of = self._classes(np.log(odds / general).T * np.sqrt(general))
+        self.log_odds = np.log(odds).astype(np.float32)
+        self.class_odds = (odds @ np.eye(CLASSES)[self.of]).astype(np.float32)
+
+    @staticmethod
+    def _classes(points: np.ndarray) -> np.ndarray:
+        """Halves the units again and again along the direction in which they differ most."""
+        groups = [np.arange(len(points))]
+        while len(groups) < CLASSES:
+            halves = []
+            for group in groups:
+                own = points[group] - points[group].mean(axis=0)
+                along = own @ np.linalg.eigh(own.T @ own)[1][:, -1] if len(group) > len(own.T) else np.linalg.eigh(own @ own.T)[1][:, -1]
+                order = group[np.argsort(along, kind="stable")]
+                halves += [order[: len(order) // 2], order[len(order) // 2 :]]
+            groups = halves
+        of = np.empty(len(points), np.int64)
+        for k, group in enumerate(groups):
+            of[group] = k
+        return of
+
+
+SHAPES = {"embed": (UNITS, WIDTH), "place": (WINDOW, WIDTH), "look": (WIDTH, WIDTH), "value": (WIDTH, WIDTH), "out": (WIDTH, CLASSES), "bias": (1, CLASSES)}
 _HIDDEN = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
 
 
-def first_parameters(counts: np.ndarray, seed: int = 5) -> dict[str, np.ndarray]:
-    """Small random numbers, and the classes' log frequencies as output bias."""
+def first_parameters(seed: int = 5) -> dict[str, np.ndarray]:
+    """Small random numbers, and no correction of any class."""
     rng = np.random.default_rng(seed)
-    made = {n: (rng.standard_normal(s) * 0.3 / np.sqrt(s[0] if n in "qkv" else 1)).astype(np.float32) for n, s in SHAPES.items()}
-    made["bias"] = np.log((counts + 1) / (counts + 1).sum()).astype(np.float32)[None, :]
-    return made
+    made = {n: (rng.standard_normal(s) * 0.3).astype(np.float32) for n, s in SHAPES.items()}
+    return made | {n: np.zeros(SHAPES[n], np.float32) for n in ("out", "bias")}
 
 
-def forward(p: dict[str, np.ndarray], x: np.ndarray) -> tuple[np.ndarray, tuple]:
-    """Log probabilities of every next class for windows of classes ``x``; a place sees itself and what is before it."""
+def attend(p: dict[str, np.ndarray], x: np.ndarray) -> tuple[np.ndarray, tuple]:
+    """What each place of the windows ``x`` of units gathers from itself and the places before it."""
     e = p["embed"][x] + p["place"][: x.shape[1]]
-    q, k, v = e @ p["q"], e @ p["k"], e @ p["v"]
-    a = q @ k.transpose(0, 2, 1) / np.float32(np.sqrt(WIDTH)) + _HIDDEN[: x.shape[1], : x.shape[1]]
-    a = np.exp(a - a.max(axis=2, keepdims=True))
+    looked, v = e @ p["look"], e @ p["value"]
+    a = looked @ e.transpose(0, 2, 1)
+    a += _HIDDEN[: x.shape[1], : x.shape[1]]
+    a -= a.max(axis=2, keepdims=True)
+    np.exp(a, out=a)
     a /= a.sum(axis=2, keepdims=True)
-    h = np.tanh(e + a @ v)
-    z = h.reshape(-1, WIDTH) @ p["out"] + p["bias"]
-    z -= z.max(axis=1, keepdims=True)
-    z -= np.log(np.exp(z).sum(axis=1, keepdims=True))
-    return z.reshape(*x.shape, -1), (e, q, k, v, a, h)
-
-
-def gradients(p: dict[str, np.ndarray], x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> dict[str, np.ndarray]:
-    """Slopes of the weighted mean negative log probability of the classes ``y``."""
-    z, (e, q, k, v, a, h) = forward(p, x)
-    d = np.exp(z)
-    np.put_along_axis(d, y[..., None], np.take_along_axis(d, y[..., None], 2) - 1, 2)
-    d *= (weight / max(weight.sum(), 1))[..., None]
-    flat = d.reshape(-1, CLASSES)
-    g = {"out": h.reshape(-1, WIDTH).T @ flat, "bias": flat.sum(axis=0, keepdims=True)}
+    return np.tanh(e + a @ v), (e, looked, v, a)
+
+
+def class_shares(p: dict[str, np.ndarray], h: np.ndarray, odds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For rows of ``h`` and class odds: the corrections, the corrected odds, and their sums."""
+    z = h @ p["out"] + p["bias"]
+    raised = np.exp(z)
+    raised *= odds
+    return z, raised, raised @ np.ones(raised.shape[1], raised.dtype)
+
+
+def gradients(p: dict[str, np.ndarray], x: np.ndarray, odds: np.ndarray, y: np.ndarray, weight: np.ndarray) -> dict[str, np.ndarray]:
+    """Slopes of the weighted mean negative log probability of the classes ``y``, given ``odds`` of classes at each place."""
+    h, (e, looked, v, a) = attend(p, x)
+    rows = h.reshape(-1, WIDTH)
+    _, flat, total = class_shares(p, rows, odds.reshape(len(rows), -1))
+    flat /= total[:, None]
+    flat[np.arange(len(flat)), y.reshape(-1)] -= 1
+    flat *= (weight / max(weight.sum(), 1)).reshape(-1, 1)
+    g = {"out": rows.T @ flat, "bias": flat.sum(axis=0, keepdims=True)}
     dh = (flat @ p["out"].T).reshape(h.shape) * (1 - h * h)
     da, dv = dh @ v.transpose(0, 2, 1), a.transpose(0, 2, 1) @ dh
-    ds = a * (da - (da * a).sum(axis=2, keepdims=True)) / np.float32(np.sqrt(WIDTH))
-    dq, dk = ds @ k, ds.transpose(0, 2, 1) @ q
-    rows = e.reshape(-1, WIDTH)
-    for n, part in (("q", dq), ("k", dk), ("v", dv)):
-        g[n] = rows.T @ part.reshape(-1, WIDTH)
-    de = dh + dq @ p["q"].T + dk @ p["k"].T + dv @ p["v"].T
+    ds = a * (da - (da * a).sum(axis=2, keepdims=True))
+    dlooked = ds @ e
+    inputs = e.reshape(-1, WIDTH)
+    g["look"], g["value"] = inputs.T @ dlooked.reshape(-1, WIDTH), inputs.T @ dv.reshape(-1, WIDTH)
+    de = dh + dlooked @ p["look"].T + ds.transpose(0, 2, 1) @ looked + dv @ p["value"].T
     g["place"] = np.zeros_like(p["place"])
     g["place"][: x.shape[1]] = de.sum(axis=0)
     g["embed"] = np.zeros_like(p["embed"])
@@ -132,71 +174,74 @@ def gradients(p: dict[str, np.ndarray], x: np.ndarray, y: np.ndarray, weight: np
     return g
 
 
-class Counts:
-    """Classes of all ids and the log10 probability of each id within its class, from counts over the training text."""
-
-    def __init__(self, counts: np.ndarray):
-        order = np.argsort(-counts, kind="stable")
-        alone = CLASSES // 2
-        self.of = np.empty(len(counts), np.int64)
-        self.of[order[:alone]] = np.arange(alone)
-        rest = counts[order[alone:]] + 0.5
-        self.of[order[alone:]] = alone + np.minimum((np.cumsum(rest) - rest) / rest.sum() * (CLASSES - alone), CLASSES - alone - 1).astype(np.int64)
-        self.classes = np.bincount(self.of, counts + 0.5, minlength=CLASSES)
-        self.within = np.log10((counts + 0.5) / self.classes[self.of]).astype(np.float32)
-
-
-def _laid_out(classes: np.ndarray, start: np.ndarray, length: np.ndarray, fresh: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Inputs, ids to predict and which of them count, one row for each window.
-
-    The input at a place is the class before it, or the start class ``CLASSES`` where there is none.
-    """
-    at = start[:, None] + np.arange(WINDOW)
-    inside = np.arange(WINDOW) < length[:, None]
-    at = np.minimum(at, len(classes) - 1)
-    x = np.full(at.shape, CLASSES)
-    x[:, 1:] = classes[at[:, :-1]]
-    return x, at, inside & (np.arange(WINDOW) >= fresh[:, None])
-
-
-def _token_counts(model: str):
-    """How often each task's texts have each subword id and each word; ids are listed as -1 - id."""
+def _laid_out(count: int, start: np.ndarray, length: np.ndarray, fresh: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions in each window, one row for each, and which of them count."""
+    place = np.arange(WINDOW)
+    return np.minimum(start[:, None] + place, count - 1), (place < length[:, None]) & (place >= fresh[:, None])
+
+
+def fit(p: dict[str, np.ndarray], followers: Followers, blocks: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[dict[str, np.ndarray], int]:
+    """Parameters after one pass over blocks of units before, units and text bounds, and the number of windows."""
+    p = {n: a.copy() for n, a in p.items()}
+    moments = {n: [np.zeros_like(a), np.zeros_like(a)] for n, a in p.items()}
+    seen, steps = 0, 0
+    for before, units, begin in blocks:
+        classes, parts = followers.of[units], windows(begin)
+        order = np.random.default_rng(len(units)).permutation(len(parts[0]))
+        for at in range(0, len(order), BATCH):
+            place, counted = _laid_out(len(units), *(part[order[at : at + BATCH]] for part in parts))
+            x = before[place]
+            steps += 1
+            for n, g in gradients(p, x, followers.class_odds[x], classes[place], counted.astype(np.float32)).items():
+                m = moments[n]
+                m[0] += 0.1 * (g - m[0])
+                m[1] += 0.01 * (g * g - m[1])
+                p[n] -= RATE * (m[0] / (1 - 0.9**steps)) / (np.sqrt(m[1] / (1 - 0.99**steps)) + 1e-8)
+            seen += len(x)
+    return p, seen
+
+
+def log_probabilities(p: dict[str, np.ndarray], followers: Followers, before: np.ndarray, ids: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """The natural log probability of every id, given the units before."""
+    units = followers.unit[ids]
+    classes, parts = followers.of[units], windows(begin)
+    each = followers.log_odds[before, units] + followers.within[ids]
+    for at in range(0, len(parts[0]), BATCH):
+        place, counted = _laid_out(len(ids), *(part[at : at + BATCH] for part in parts))
+        x = before[place]
+        place = place[counted]
+        z, _, total = class_shares(p, attend(p, x)[0][counted], followers.class_odds[x[counted]])
+        each[place] += z[np.arange(len(place)), classes[place]] - np.log(total)
+    return each
+
+
+def _token_counts(model: bytes):
+    """How often the texts of each block have each word (kind 0) and each pair of ids in a row (kind 1)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         subwords = Subwords(model)
-        total = np.zeros(subwords.size + 1, np.int64)
         for block in text_blocks.small_blocks(batches):
             words = text_blocks.words(block.column("text"))
-            total += np.bincount(subwords.ids(words)[0], minlength=len(total))
-            token, n = np.unique(words.hashes(), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(np.zeros(len(token), np.int64)), pa.array(text_blocks.signed(token)), pa.array(n)], ["kind", "token", "n"])
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(np.ones(len(seen), np.int64)), pa.array(seen), pa.array(total[seen])], ["kind", "token", "n"])
+            ids, _ = subwords.ids(words)
+            for kind, tokens in enumerate((text_blocks.signed(words.hashes()), subwords.before(ids) * subwords.size + ids)):
+                token, n = np.unique(tokens, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(token), kind)), pa.array(token), pa.array(n)], ["kind", "token", "n"])
 
     return run
 
 
-def _train(model: str, counts: Counts, parameters: dict[str, np.ndarray], turn: int, every: int):
-    """Each task's replica after one pass over its share of the windows, as (position, value times windows, windows)."""
+def _train(model: bytes, followers: Followers, parameters: dict[str, np.ndarray]):
+    """Each task's replica after one pass over its texts, as (position, value times windows, windows)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         subwords = Subwords(model)
-        p = {n: a.copy() for n, a in parameters.items()}
-        moments = {n: [np.zeros_like(a), np.zeros_like(a)] for n, a in p.items()}
-        seen, steps = 0, 0
-        for block in text_blocks.small_blocks(batches):
-            ids, begin = subwords.ids(text_blocks.words(block.column("text")))
-            start, length, fresh = (part[turn % every :: every] for part in windows(begin))
-            classes = counts.of[ids]
-            for at in range(0, len(start), BATCH):
-                x, place, counted = _laid_out(classes, *(part[at : at + BATCH] for part in (start, length, fresh)))
-                steps += 1
-                for n, g in gradients(p, x, classes[place], counted.astype(np.float32)).items():
-                    m = moments[n]
-                    m[0] += 0.1 * (g - m[0])
-                    m[1] += 0.01 * (g * g - m[1])
-                    p[n] -= RATE * (m[0] / (1 - 0.9**steps)) / (np.sqrt(m[1] / (1 - 0.99**steps)) + 1e-8)
-                seen += len(x)
+
+        def blocks():
+            for block in text_blocks.small_blocks(batches):
+                ids, begin = subwords.ids(text_blocks.words(block.column("text")))
+                yield followers.unit[subwords.before(ids)], followers.unit[ids], begin
+
+        p, seen = fit(parameters, followers, blocks())
         flat = np.concatenate([p[n].reshape(-1) for n in SHAPES]).astype(np.float64)
         if seen:
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat * seen), pa.array(np.full(len(flat), float(seen)))], ["position", "value", "windows"])
@@ -204,7 +249,7 @@ def _train(model: str, counts: Counts, parameters: dict[str, np.ndarray], turn:
     return run
 
 
-def _score(model: str, counts: Counts, p: dict[str, np.ndarray], frequent: np.ndarray, frequent_n: np.ndarray):
+def _score(model: bytes, followers: Followers, p: dict[str, np.ndarray], frequent: np.ndarray, frequent_n: np.ndarray):
     """A row for each text with its score and its frequent words' counts, and one for each of its rare words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,13 +257,8 @@ def _score(model: str, counts: Counts, p: dict[str, np.ndarray], frequent: np.nd
         for block in text_blocks.small_blocks(batches):
             words = text_blocks.words(block.column("text"))
             ids, begin = subwords.ids(words)
-            classes, start_all = counts.of[ids], windows(begin)
-            each = counts.within[ids].astype(np.float64)
-            for at in range(0, len(start_all[0]), 2048):
-                x, place, counted = _laid_out(classes, *(part[at : at + 2048] for part in start_all))
-                z = np.take_along_axis(forward(p, x)[0], classes[place][..., None], 2)[..., 0]
-                each[place[counted]] += z[counted] / np.log(10)
-            score = np.add.reduceat(each, begin[:-1])
+            each = log_probabilities(p, followers, followers.unit[subwords.before(ids)], ids, begin)
+            score = np.add.reduceat(each.astype(np.float64), begin[:-1]) / np.log(10)
 
             hashes, owner = text_blocks.signed(words.hashes()), words.owner()
             entry = np.minimum(np.searchsorted(frequent, hashes), max(len(frequent) - 1, 0))
@@ -228,7 +268,6 @@ def _score(model: str, counts: Counts, p: dict[str, np.ndarray], frequent: np.nd
             rare, where = hashes[~known], owner[~known]
             row = block.column("row").to_numpy()
             doc = block.column("doc_id")
-            none = pa.nulls(rows, pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(row),
@@ -237,7 +276,7 @@ def _score(model: str, counts: Counts, p: dict[str, np.ndarray], frequent: np.nd
                     pa.array(np.bincount(owner[known], minlength=rows)),
                     pa.array(logs),
                     pa.array(score),
-                    none,
+                    pa.array(row),  # matches no word, and keeps these rows apart in the join
                 ],
                 ["row", "doc_id", "n_tokens", "n_known", "logs", "score", "rare"],
             )
@@ -250,22 +289,34 @@ def _score(model: str, counts: Counts, p: dict[str, np.ndarray], frequent: np.nd
     return run
 
 
-def score_texts(docs: DataFrame, training: Column, tokenizer: str) -> DataFrame:
+def _followers(pairs: DataFrame, subwords: Subwords) -> Followers:
+    """Units and their followers from the counts of pairs of ids; what reaches the driver is bounded by the numbers of ids and units."""
+    pairs = pairs.select(F.expr(f"token div {subwords.size}").alias("a"), F.expr(f"token % {subwords.size}").alias("b"), "n")
+    counts = np.zeros(subwords.size)
+    for r in pairs.groupBy("b").agg(F.sum("n").alias("n")).collect():
+        counts[r.b] = r.n
+    unit = np.full(subwords.size, UNITS - 1)
+    unit[np.argsort(-counts, kind="stable")[: UNITS - 2]] = np.arange(UNITS - 2)
+    unit[subwords.end] = UNITS - 2
+    of = pairs.sparkSession.createDataFrame(list(enumerate(unit.tolist())), "id long, unit long")
+    joined = pairs.join(F.broadcast(of.toDF("a", "x")), "a").join(F.broadcast(of.toDF("b", "y")), "b").groupBy("x", "y").agg(F.sum("n").alias("n")).toArrow()
+    table = np.zeros((UNITS, UNITS))
+    table[joined["x"].to_numpy(), joined["y"].to_numpy()] = joined["n"].to_numpy()
+    return Followers(unit, counts, table)
+
+
+def score_texts(docs: DataFrame, training: Column, tokenizer: bytes) -> DataFrame:
     """Scores every row's whole ``text`` with a model and word counts learned from the rows where ``training`` holds.
 
     Returns ``doc_id``, ``n_tokens`` (words and one end), ``n_known`` (those that occur in
     the training texts), ``train_tokens``, ``base_score`` (log10 probability by smoothed
     word counts) and ``score`` (log10 probability by the attention model). A NULL text
-    counts as empty and consists of the end. ``tokenizer`` is the content of a tokenizer file.
+    counts as empty and consists of the end. ``tokenizer`` is the content of a SentencePiece model file.
     """
     ship_package(docs.sparkSession)
-    train = docs.where(training).select("text")
+    train = docs.where(training).select("doc_id", "text")
     tokens = saved(train.mapInArrow(_token_counts(tokenizer), "kind long, token long, n long").groupBy("kind", "token").agg(F.sum("n").alias("n")), "language-model")
-    size = Subwords(tokenizer).size + 1
-    subword_counts = np.zeros(size)
-    for r in tokens.where("kind = 1").collect():
-        subword_counts[r.token] = r.n
-    counts = Counts(subword_counts)
+    followers = _followers(tokens.where("kind = 1"), Subwords(tokenizer))
 
     words = tokens.where("kind = 0")
     totals = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
@@ -275,10 +326,12 @@ def score_texts(docs: DataFrame, training: Column, tokenizer: str) -> DataFrame:
     frequent = np.array([t for t, _ in top], np.int64)
     frequent_n = np.array([n for _, n in top], np.float64)
 
-    p = first_parameters(counts.classes)
-    every = int(min(max(subword_counts.sum() / (WINDOW - CONTEXT) / LEAST_WINDOWS, 1), TRAIN_EVERY))
+    p = first_parameters()
+    ids = tokens.where("kind = 1").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    every = int(min(max(ids / LEAST_IDS, 1), TRAIN_EVERY))
     for turn in range(ROUNDS):
-        merged = train.mapInArrow(_train(tokenizer, counts, p, turn, every), "position long, value double, windows double").groupBy("position")
+        share = train.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(every)) == turn % every)
+        merged = share.mapInArrow(_train(tokenizer, followers, p), "position long, value double, windows double").groupBy("position")
         merged = merged.agg((F.sum("value") / F.sum("windows")).alias("value")).orderBy("position").collect()
         if merged:
             flat, at = np.array([r.value for r in merged], np.float32), 0
@@ -288,13 +341,13 @@ def score_texts(docs: DataFrame, training: Column, tokenizer: str) -> DataFrame:
 
     rows = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
     schema = "row long, doc_id long, n_tokens long, n_known long, logs double, score double, rare long"
-    found = rows.mapInArrow(_score(tokenizer, counts, p, frequent, frequent_n), schema)
+    found = rows.mapInArrow(_score(tokenizer, followers, p, frequent, frequent_n), schema)
     found = found.join(words.select(F.col("token").alias("rare"), "n"), "rare", "left")
-    is_rare = F.col("rare").isNotNull()
+    is_rare = F.col("n_tokens").isNull()
     found = found.groupBy("row").agg(
         F.max("doc_id").alias("doc_id"),
         F.max("n_tokens").alias("n_tokens"),
-        (F.sum("n_known") + F.count("n")).alias("n_known"),
+        (F.sum("n_known") + F.count(F.when(is_rare, F.col("n")))).alias("n_known"),
         F.sum(F.when(is_rare, F.log10(F.coalesce("n", F.lit(0)) + 0.5)).otherwise(F.col("logs"))).alias("logs"),
         F.max("score").alias("score"),
     )
@@ -305,8 +358,7 @@ def score_texts(docs: DataFrame, training: Column, tokenizer: str) -> DataFrame:
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
     """Language-model scores of all documents; a fifth of them is held out from training."""
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as f:
-        tokenizer = f.read()
+    tokenizer = read_model(spark, model_path())
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
     scored = score_texts(read_table(spark, root, "documents"), ~held_out, tokenizer)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

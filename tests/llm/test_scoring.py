@@ -1,14 +1,13 @@
 """Small tables with odd rows through the scoring and selecting jobs."""
 
 import math
-import os
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from faultline.llm import fingerprints, importance, language_model, licenses, mixture, sharding, toxicity
+from faultline.llm import fingerprints, importance, language_model, licenses, mixture, pieces, sharding, toxicity
 
 SCHEMA = "doc_id long, text string, source string, score string"
 # Made up for the test: missing and blank texts, one long word, repeated rows.
@@ -93,8 +92,7 @@ def test_toxic_documents_of_the_held_out_part(spark):
 
 def test_odd_rows_and_empty_tables(spark, odd_docs):
     labels = spark.createDataFrame([(5, 1), (2, 0), (None, 1)], "doc_id long, toxic int")
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], language_model.TOKENIZER_FILE), encoding="utf-8") as f:
-        tokenizer = f.read()
+    tokenizer = pieces.read_model(spark, pieces.model_path())
     for docs, count in ((odd_docs, 6), (odd_docs.limit(0), 0)):
         assert importance.resample(docs, labels).count() == count
         assert toxicity.score(docs, toxicity.train(docs, labels)).where("score BETWEEN 0 AND 1").count() == count
@@ -108,15 +106,16 @@ def test_odd_rows_and_empty_tables(spark, odd_docs):
 
 def test_attention_gradients_match_differences():
     rng = np.random.default_rng(2)
-    p = {n: a.astype(np.float64) for n, a in language_model.first_parameters(np.ones(language_model.CLASSES)).items()}
-    x, y = (rng.integers(0, language_model.CLASSES, (2, 6)) for _ in range(2))
-    weight = np.ones((2, 6))
-    found = language_model.gradients(p, x, y, weight)
+    p = {n: rng.standard_normal(s) * 0.3 for n, s in language_model.SHAPES.items()}
+    x, y = rng.integers(0, language_model.UNITS, (2, 6)), rng.integers(0, language_model.CLASSES, (2, 6))
+    odds = rng.dirichlet(np.ones(language_model.CLASSES), (2, 6))
+    found = language_model.gradients(p, x, odds, y, np.ones((2, 6)))
 
     def loss():
-        return -np.take_along_axis(language_model.forward(p, x)[0], y[..., None], 2).mean()
+        z, shares, total = language_model.class_shares(p, language_model.attend(p, x)[0].reshape(12, -1), odds.reshape(12, -1))
+        return -np.log(shares[np.arange(12), y.reshape(-1)] / total).mean() + np.log(odds.reshape(12, -1)[np.arange(12), y.reshape(-1)]).mean()
 
-    for name, at in (("embed", (x[0, 0], 3)), ("place", (2, 1)), ("q", (1, 2)), ("k", (3, 4)), ("v", (5, 6)), ("out", (2, y[0, 1])), ("bias", (0, y[1, 1]))):
+    for name, at in (("embed", (x[0, 0], 3)), ("place", (2, 1)), ("look", (1, 2)), ("value", (5, 6)), ("out", (2, y[0, 1])), ("bias", (0, y[1, 1]))):
         old = p[name][at]
         p[name][at] = old + 1e-5
         up = loss()
@@ -125,6 +124,19 @@ def test_attention_gradients_match_differences():
         assert math.isclose(slope, found[name][at], rel_tol=1e-3, abs_tol=1e-7), name
 
 
+def test_odds_of_the_next_id_sum_to_one():
+    """Made up for the test: 1,500 ids with random counts, and a short text followed by every possible id."""
+    rng = np.random.default_rng(3)
+    size, units = 1500, language_model.UNITS
+    unit = np.minimum(np.arange(size), units - 1)
+    followers = language_model.Followers(unit, rng.integers(0, 90, size).astype(float), rng.integers(0, 5, (units, units)).astype(float))
+    p = {n: (rng.standard_normal(s) * 0.3).astype(np.float32) for n, s in language_model.SHAPES.items()}
+    ids = np.stack([np.full(size, 7), np.full(size, 900), np.full(size, 1200), np.arange(size)], axis=1)
+    before = np.concatenate([np.zeros((size, 1), np.int64), ids[:, :-1]], axis=1)
+    each = language_model.log_probabilities(p, followers, unit[before.reshape(-1)], ids.reshape(-1), np.arange(size + 1) * 4)
+    assert math.isclose(np.exp(each.reshape(size, 4)[:, 3].astype(float)).sum(), 1, rel_tol=1e-4)
+
+
 def test_windows_score_each_id_once():
     begin = np.array([0, 1, 33, 34 + 31, 200, 1000])
     start, length, fresh = language_model.windows(begin)
