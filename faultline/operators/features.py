@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from faultline.operators.clean import quoted
@@ -22,23 +22,6 @@ def assemble(names: Sequence[str]) -> Column:
     return F.array(*[quoted(n).cast("double") for n in names])
 
 
-def assemble_features(df: DataFrame, names: Sequence[str], out_col: str = "features", keep: Sequence[str] = ()) -> DataFrame:
-    """Keep ``keep`` columns and add the assembled vector of ``names``."""
-    return df.select(*[quoted(k) for k in keep], assemble(names).alias(out_col))
-
-
 def to_ml_vector(col: Column) -> Column:
     """An MLlib dense vector from an array of doubles."""
     return array_to_vector(col)
-
-
-def from_ml_vector(col: Column) -> Column:
-    """An array of doubles from an MLlib vector (dense or sparse)."""
-    return vector_to_array(col, "float64")
-
-
-def explode_vector(df: DataFrame, vector_col: str, keep: Sequence[str]) -> DataFrame:
-    """One row per element: ``keep`` columns, ``pos`` (0-based) and ``value``."""
-    return df.select(*[quoted(k) for k in keep], F.posexplode(quoted(vector_col)).alias("pos", "value")).select(
-        *[quoted(k) for k in keep], F.col("pos").cast("int"), F.col("value").cast("double")
-    )

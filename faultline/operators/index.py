@@ -9,7 +9,7 @@ shuffle join is used beyond the bound.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultline.operators.clean import quoted
@@ -52,9 +52,3 @@ def apply_categories(
     return df.join(table, quoted(column) == F.col("__cat_value"), "left").drop(
         "__cat_value"
     )
-
-
-def index_lookup(dictionary_rows: list[tuple[str, int]], value: Column) -> Column:
-    """An expression mapping ``value`` to its index from a collected (small) dictionary."""
-    mapping = F.create_map(*[x for v, i in dictionary_rows for x in (F.lit(v), F.lit(float(i)))])
-    return F.element_at(mapping, value) if dictionary_rows else F.lit(None).cast("double")

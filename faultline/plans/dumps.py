@@ -32,11 +32,6 @@ def text_to_vector(spark: SparkSession, root: str) -> DataFrame:
     return dumps(spark, root).select("dump_id", "run_ref", V.parse_vector(F.col("features_text")).alias("values"))
 
 
-def parse_label(text) -> F.Column:
-    """``[x]`` label text as a double (NULL if absent or not a number)."""
-    return V.parse_dense(text).getItem(0)
-
-
 def vector_dump_examples(spark: SparkSession, root: str) -> DataFrame:
     """One row per dump and position with the parsed value and the dump's label."""
     df = dumps(spark, root).select(
