@@ -22,6 +22,8 @@ from faultline.llm.line_rules import LOWER, UPPER, word_list
 from faultline.sources.tables import read_table
 
 PLACES = 32
+#: Places that are sampled together in one row.
+GROUP = 8
 #: Slices that the ids are cut into when each document is put beside the next one.
 SLICES = 1024
 
@@ -32,13 +34,18 @@ def _uniform(bits: str, shift: int) -> str:
 
 
 def _samples(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The least packed rank of each place over the words of each key."""
-    hashes = {f"a{k}": F.xxhash64("word", F.lit(2 * k)) for k in range(PLACES)} | {f"b{k}": F.xxhash64("word", F.lit(2 * k + 1)) for k in range(PLACES)}
-    rows = rows.select(*keys, "log_weight", *(h.alias(n) for n, h in hashes.items()))
-    gamma = {f"r{k}": F.expr(f"-ln({_uniform(f'a{k}', 0)} * {_uniform(f'a{k}', 21)})") for k in range(PLACES)}
-    rows = rows.select("*", *(g.alias(n) for n, g in gamma.items()))
-    levels = {f"t{k}": F.expr(f"floor(log_weight / r{k} + {_uniform(f'a{k}', 42)})") for k in range(PLACES)}
-    rows = rows.select("*", *(t.alias(n) for n, t in levels.items()))
+    """The least packed rank of each place over the hashed words of each key, ``GROUP`` places to a row.
+
+    A row for each group of places keeps the generated code small enough to be compiled.
+    """
+    groups = F.explode(F.sequence(F.lit(0), F.lit(PLACES // GROUP - 1)))
+    rows = rows.select(*keys, "log_weight", "word", groups.alias("group"))
+    keys = [*keys, "group"]
+    each = range(GROUP)
+    rows = rows.selectExpr(*keys, "log_weight", *(f"xxhash64(word, group * {GROUP} + {k}) AS a{k}" for k in each))
+    gamma = (f"-ln({_uniform(f'a{k}', 0)} * {_uniform(f'a{k}', 21)}) AS r{k}" for k in each)
+    rows = rows.selectExpr("*", *(f"xxhash64(a{k}) AS b{k}" for k in each), *gamma)
+    rows = rows.selectExpr("*", *(f"floor(log_weight / r{k} + {_uniform(f'a{k}', 42)}) AS t{k}" for k in each))
 
     def packed(k: int) -> Column:
         # The log of c / (y * exp(r)), where ln y = r * (t - beta), moved into 0 to 2000 in steps of a millionth.
@@ -47,7 +54,7 @@ def _samples(rows: DataFrame, keys: list[str]) -> DataFrame:
         steps = f"cast((greatest(least({rank}, 999D), -999D) + 1000D) * 1000000D as bigint)"
         return F.expr(f"shiftleft({steps}, 32) | (xxhash64(b{k}, t{k}) & 4294967295L)")
 
-    return rows.groupBy(*keys).agg(*(F.min(packed(k)).alias(f"p{k}") for k in range(PLACES)))
+    return rows.groupBy(*keys).agg(*(F.min(packed(k)).alias(f"p{k}") for k in each))
 
 
 def fingerprint_places(texts: DataFrame, keys: list[str]) -> DataFrame:
@@ -56,11 +63,18 @@ def fingerprint_places(texts: DataFrame, keys: list[str]) -> DataFrame:
     The keys tell rows apart. Words are lower-cased runs of anything but white space; a
     text without words counts as one empty word.
     """
-    words = word_list(F.translate("text", UPPER, LOWER))
-    words = F.when(F.size(words) > 0, words).otherwise(F.array(F.lit("")))
-    counts = texts.select(*keys, F.explode(words).alias("word")).groupBy(*keys, "word").agg(F.count("*").alias("n"))
-    sampled = _samples(counts.withColumn("log_weight", F.log("n")), keys)
-    return sampled.select(*keys, F.array(*(F.col(f"p{k}").bitwiseAND(F.lit(0xFFFFFFFF)) for k in range(PLACES))).alias("places"))
+    rows = texts.select(*keys, word_list(F.translate("text", UPPER, LOWER)).alias("words"))
+    words = F.when(F.size("words") > 0, F.col("words")).otherwise(F.array(F.lit("")))
+    rows = rows.select(*keys, F.sort_array(F.transform(words, lambda w: F.xxhash64(w))).alias("words"))
+    # Equal words stand together now, so each is counted by where its run starts and ends.
+    starts = "filter(sequence(0, size(words) - 1), i -> i = 0 OR words[i] != words[greatest(i - 1, 0)])"
+    rows = rows.select(*keys, "words", F.expr(starts).alias("starts"))
+    ends = "concat(slice(starts, 2, size(starts)), array(size(words)))"
+    runs = rows.selectExpr(*keys, f"explode_outer(zip_with(starts, {ends}, (i, j) -> struct(words[i] AS word, j - i AS n))) AS run")
+    sampled = _samples(runs.select(*keys, "run.word", F.log("run.n").alias("log_weight")), keys)
+    part = F.array(*(F.col(f"p{k}").bitwiseAND(F.lit(0xFFFFFFFF)) for k in range(GROUP)))
+    parts = F.array_sort(F.collect_list(F.struct("group", part.alias("places"))))
+    return sampled.groupBy(*keys).agg(F.flatten(F.transform(parts, lambda p: p["places"])).alias("places"))
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:
