@@ -61,6 +61,8 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All batch folders written by :func:`batch_writer`, without the batch column."""
     try:
         df = spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
     return df.drop("batch")

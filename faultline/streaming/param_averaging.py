@@ -39,7 +39,9 @@ def current_values(spark: SparkSession, out: str) -> DataFrame:
     """The latest written version of every (train_id, round_no, pos)."""
     try:
         updates = spark.read.parquet(f"{out}/updates")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], RESULT_SCHEMA)
     latest = updates.groupBy("train_id", "round_no", "pos").agg(
         F.max_by(F.struct("value", "workers", "rows"), F.col("batch")).alias("v")

@@ -1,11 +1,12 @@
 """Streams give the batch result in whatever order their files arrive."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from faultline.operators.averaging import average_parameters
 from faultline.plans import uploads
 from faultline.streaming import param_averaging
-from faultline.streaming.common import folder_stream, run_to_end
+from faultline.streaming.common import folder_stream, read_batches, run_to_end
 
 
 def test_retried_and_late_reports_count_once(spark, scratch):
@@ -29,3 +30,12 @@ def test_retried_and_late_reports_count_once(spark, scratch):
 
 def test_selected_tag_is_text(spark, sf0001):
     assert dict(uploads.select_columns(spark, sf0001).dtypes)["test_tag"] == "string"
+
+
+def test_only_a_missing_folder_means_no_results(spark, scratch):
+    assert read_batches(spark, f"{scratch}/none", "a int").count() == 0
+    assert param_averaging.current_values(spark, f"{scratch}/none").count() == 0
+    # Made up for the test: a folder whose files are not Parquet.
+    spark.range(3).write.csv(f"{scratch}/text/updates")
+    with pytest.raises(Exception):
+        read_batches(spark, f"{scratch}/text/updates", "a int").count()
