@@ -19,19 +19,27 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def _all_end_in_one_root(edges: DataFrame) -> bool:
+    """Whether no ``v`` has two ``u`` and no ``u`` is itself a ``v``; ``edges`` are distinct."""
+    if not edges.groupBy("v").count().where("count > 1").isEmpty():
+        return False
+    return edges.join(edges.select(F.col("v").alias("u")), "u", "left_semi").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """Groups of ids that ``links`` (columns ``a``, ``b``) connect: ``(node, root)`` with the least id as root.
 
     Only nodes other than the root are listed. Every round points the neighbours of each
     node at their common least neighbour, first the larger ones and then the smaller
-    ones, until all edges end in a root; the number of rounds grows with the logarithm of
-    the longest chain. All work is aggregation and equi-joins, so no group meets in one task.
+    ones, until every node has one edge and it ends in a root; the number of rounds grows
+    with the logarithm of the longest chain. All work is aggregation and equi-joins, so no
+    group meets in one task.
     """
     edges = saved(
         links.select(F.greatest("a", "b").alias("v"), F.least("a", "b").alias("u")).where("v != u").distinct(),
         "components",
     )
-    while not edges.join(edges.select(F.col("v").alias("u")), "u", "left_semi").isEmpty():
+    while not _all_end_in_one_root(edges):
         both = edges.select(F.col("v").alias("x"), F.col("u").alias("y")).unionByName(
             edges.select(F.col("u").alias("x"), F.col("v").alias("y"))
         )

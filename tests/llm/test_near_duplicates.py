@@ -82,6 +82,13 @@ def test_long_chains_end_in_their_least_id(spark):
     assert found == {i: 1 for i in range(2, 61)} | {200: 100}
 
 
+def test_nodes_with_two_lower_neighbours_join_them(spark):
+    for links in ([(1, 3), (2, 3)], [(1, 4), (4, 3), (3, 5), (5, 2)], [(1, 3), (2, 3), (10, 11), (11, 12), (12, 13)]):
+        found = dict(components(spark.createDataFrame(links, "a long, b long")).collect())
+        nodes = {i for link in links for i in link}
+        assert found == {i: 1 if i < 10 else 10 for i in nodes - {1, 10}}
+
+
 def test_signatures_estimate_the_similarity():
     rng = np.random.default_rng(3)
     shared, own_a, own_b = (rng.integers(1, 2**63, n, dtype=np.uint64) for n in (600, 200, 200))
