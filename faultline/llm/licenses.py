@@ -1,11 +1,9 @@
-"""Licence notices in texts, found through their rarest words.
-
-Every template is a sequence of words with a key phrase that has to be there. A positional
-index lists where each licence word stands in the templates. In a text only the licence
-words that are rarest in the corpus are looked up; where such a word stands, each posting
-says where the template would begin, and the postings of several words are intersected by
-that place. The text is then compared with the template there, and the template counts if
-its key phrase stands word for word.
+"""Licence notices in texts, found through the rarest words of their key phrases.
+
+Every template is a sequence of words with a key phrase that has to be there word for word.
+So one word of the phrase finds every place where the template can stand, and the word
+that is rarest in the corpus gives the fewest places to look at. The text is then compared
+with the whole template there; parts that the text leaves out or changes lower the score.
 """
 
 from __future__ import annotations
@@ -73,8 +71,6 @@ NOTICES = [
         "this is free and unencumbered software released into the public domain",
     ),
 ]
-#: Words of each template, the rarest ones, that are looked up in texts.
-RARE_WORDS = 3
 #: Least share of a notice's words that stand in their places.
 LEAST_SHARE = 0.5
 
@@ -136,15 +132,13 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _scan(frequency: np.ndarray):
-    """Looks up the rarest licence words of each template; ``frequency`` counts the texts with each licence word."""
+    """Looks up the rarest word of each key phrase; ``frequency`` counts the texts with each licence word."""
     table, known = _licence_words(), templates()
-    postings: dict[int, list[tuple[int, int]]] = {}
-    for k, t in enumerate(known):
-        entries = np.searchsorted(table, t.words)
-        rarest = sorted(set(entries.tolist()), key=lambda w: (frequency[w], w))[: 1 if t.is_phrase else RARE_WORDS]
-        for position, w in enumerate(entries.tolist()):
-            if w in rarest:
-                postings.setdefault(w, []).append((k, position))
+    looked_up: list[tuple[int, int]] = []  # for each template the word and its place in the key phrase
+    for t in known:
+        entries = np.searchsorted(table, t.words[t.key_at : t.key_at + t.key_size])
+        position = int(np.argmin(frequency[entries]))
+        looked_up.append((int(entries[position]), position))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks.small_blocks(batches):
@@ -152,24 +146,19 @@ def _scan(frequency: np.ndarray):
             hashes, first = found.hashes(), found.first
             at, entry = _place(table, hashes)
             owner = np.searchsorted(first, at, side="right") - 1
-            starts: list[list[np.ndarray]] = [[] for _ in known]
-            for w, places in postings.items():
-                here = entry == w
-                for k, position in places:
-                    begin = at[here] - position
-                    starts[k].append(begin[begin >= first[owner[here]]])
             rows = block.num_rows
             count, low, high = np.zeros(rows, np.int64), np.full(rows, np.iinfo(np.int64).max), np.full(rows, -1)
             score = np.zeros(rows)
             base: list[set[str]] = [set() for _ in range(rows)]
             every: list[set[str]] = [set() for _ in range(rows)]
-            for t, begins in zip(known, starts, strict=True):
-                begin = np.unique(np.concatenate(begins)) if begins else np.zeros(0, np.int64)
-                doc = np.searchsorted(first, begin, side="right") - 1
-                whole = begin + t.key_at + t.key_size <= first[doc + 1]
-                begin, doc = begin[whole], doc[whole]
+            for t, (w, position) in zip(known, looked_up, strict=True):
+                here = entry == w
+                key, doc = at[here] - position, owner[here]
+                whole = (key >= first[doc]) & (key + t.key_size <= first[doc + 1])
+                begin, doc = key[whole] - t.key_at, doc[whole]  # before the text where it leaves out the notice's start
                 spot = begin[:, None] + np.arange(len(t.words))
-                same = (hashes[np.minimum(spot, len(hashes) - 1)] == t.words) & (spot < first[doc + 1][:, None])
+                inside = (spot >= first[doc][:, None]) & (spot < first[doc + 1][:, None])
+                same = (hashes[np.clip(spot, 0, len(hashes) - 1)] == t.words) & inside
                 right = same[:, t.key_at : t.key_at + t.key_size].all(axis=1) & (same.mean(axis=1) >= LEAST_SHARE)
                 begin, doc, share = begin[right], doc[right], same.mean(axis=1)[right]
                 np.maximum.at(score, doc, share)

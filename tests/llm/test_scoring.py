@@ -35,6 +35,20 @@ def test_licences_are_found_at_their_places(spark):
     assert rows[3].labels == "" and rows[4].n_words == 0 and rows[4].score == 0
 
 
+def test_key_phrases_count_whatever_the_other_texts_hold(spark):
+    """Made up for the test: notices cut short or with a word put in, in a corpus without the rest of their words."""
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"
+    texts = [
+        mit,
+        mit + " and its associated documentation files",
+        "Free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
+        "Permission is hereby granted, free of charge, to any person",
+        "Licensed under a Creative Commons Attribution 4.0 International License",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in licenses.scan(docs).collect()} == {0: "mit", 1: "mit", 2: "lgpl", 3: "", 4: "cc-by"}
+
+
 def test_shards_match_the_mixture(spark):
     rows = spark.range(1003).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, "a").when(F.col("id") % 7 > 0, "b").alias("source"))
     dealt = sharding.interleave(rows, 8).collect()
