@@ -34,10 +34,9 @@ CLASSES = 64
 WIDTH = 16
 WINDOW = 32
 CONTEXT = 8
-#: Each round trains on one text of so many, or on more where these would have fewer ids than ``LEAST_IDS``.
-TRAIN_EVERY = 24
-LEAST_IDS = 2_000_000
 ROUNDS = 3
+#: The training texts are dealt to the rounds; where a round would get fewer ids than these, texts are in several rounds.
+LEAST_IDS = 2_000_000
 RATE = 0.01
 BATCH = 64
 #: A unit's own followers count in full from about so many occurrences on; before, the general frequencies help out.
@@ -305,6 +304,12 @@ def _followers(pairs: DataFrame, subwords: Subwords) -> Followers:
     return Followers(unit, counts, table)
 
 
+def texts_of_round(train: DataFrame, ids: int, turn: int) -> DataFrame:
+    """The texts that round ``turn`` trains on, of ``ids`` ids in all; every text is in a round."""
+    parts = int(min(max(ids / LEAST_IDS, 1), ROUNDS))
+    return train.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)) == turn % parts)
+
+
 def score_texts(docs: DataFrame, training: Column, tokenizer: bytes) -> DataFrame:
     """Scores every row's whole ``text`` with a model and word counts learned from the rows where ``training`` holds.
 
@@ -328,9 +333,8 @@ def score_texts(docs: DataFrame, training: Column, tokenizer: bytes) -> DataFram
 
     p = first_parameters()
     ids = tokens.where("kind = 1").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    every = int(min(max(ids / LEAST_IDS, 1), TRAIN_EVERY))
     for turn in range(ROUNDS):
-        share = train.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(every)) == turn % every)
+        share = texts_of_round(train, ids, turn)
         merged = share.mapInArrow(_train(tokenizer, followers, p), "position long, value double, windows double").groupBy("position")
         merged = merged.agg((F.sum("value") / F.sum("windows")).alias("value")).orderBy("position").collect()
         if merged:

@@ -118,6 +118,13 @@ def test_odd_rows_and_empty_tables(spark, odd_docs):
         assert len(scored) == count and all(r.score < 0 and r.base_score < 0 for r in scored)
 
 
+def test_every_training_text_is_in_a_round(spark):
+    train = spark.range(500).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
+    for ids in (0, 5_000_000, 10**9):
+        rounds = [language_model.texts_of_round(train, ids, turn).collect() for turn in range(language_model.ROUNDS)]
+        assert {r.doc_id for texts in rounds for r in texts} == set(range(500))
+
+
 def test_attention_gradients_match_differences():
     rng = np.random.default_rng(2)
     p = {n: rng.standard_normal(s) * 0.3 for n, s in language_model.SHAPES.items()}
