@@ -7,6 +7,10 @@ over the units so far corrects these odds: it raises or lowers each of a few cla
 units, where a class holds units that follow similar ones. The corrected odds are scaled
 to a sum of 1, so a text's probability is a proper one over all ids.
 
+Ids that share a unit are told apart by how often each pair of ids stands in the training
+text. These counts stay a Spark table that grows with the text. The more often an id has
+been seen, the more its own followers count against what the units say.
+
 A long text is scored in overlapping windows. The first positions of a window repeat the
 end of the one before and only lend context, so that each id is scored once.
 
@@ -43,6 +47,8 @@ BATCH = 64
 PRIOR = 50.0
 #: Words that each task looks up by itself for the base score; rarer ones are joined by Spark.
 FREQUENT_WORDS = 100_000
+#: The same for pairs of ids.
+FREQUENT_PAIRS = 300_000
 
 
 class Subwords:
@@ -95,6 +101,8 @@ class Followers:
         smoothed = counts + 0.5
         totals = np.bincount(unit, smoothed, minlength=UNITS)
         self.within = np.log(smoothed / totals[unit]).astype(np.float32)
+        self.shares_unit = unit == UNITS - 1
+        self.paired = np.where(self.shares_unit, counts, pairs[unit, UNITS - 1])
         general = (totals + 1e-9) / (totals + 1e-9).sum()
         odds = (pairs + PRIOR * general) / (pairs.sum(axis=1, keepdims=True) + PRIOR)
         self.of = self._classes(np.log(odds / general).T * np.sqrt(general))
@@ -214,6 +222,27 @@ def log_probabilities(p: dict[str, np.ndarray], followers: Followers, before: np
     return each
 
 
+def left_to_pairs(followers: Followers, before: np.ndarray, ids: np.ndarray, each: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where counts of pairs refine the log probabilities ``each``, given the ids before, and two numbers for each place.
+
+    With ``n`` occurrences of the pair, the refined log probability is ``rest + log(n + prior)``.
+    After an id that shares its unit, the counts refine the odds of all ids; after another
+    one, those among the ids that share a unit. Either way the odds still sum to 1.
+    """
+    at = np.flatnonzero(followers.shares_unit[before] | followers.shares_unit[ids])
+    before, ids, each = before[at], ids[at], each[at].astype(np.float64)
+    general = np.where(followers.shares_unit[before], each, followers.within[ids])
+    return at, each - general - np.log(followers.paired[before] + PRIOR), PRIOR * np.exp(general)
+
+
+def _entries(table: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each token's place in the sorted ``table``, and whether it is there."""
+    if not len(table):
+        return np.zeros(len(tokens), np.int64), np.zeros(len(tokens), bool)
+    entry = np.minimum(np.searchsorted(table, tokens), len(table) - 1)
+    return entry, table[entry] == tokens
+
+
 def _token_counts(model: bytes):
     """How often the texts of each block have each word (kind 0) and each pair of ids in a row (kind 1)."""
 
@@ -248,46 +277,59 @@ def _train(model: bytes, followers: Followers, parameters: dict[str, np.ndarray]
     return run
 
 
-def _score(model: bytes, followers: Followers, p: dict[str, np.ndarray], frequent: np.ndarray, frequent_n: np.ndarray):
-    """A row for each text with its score and its frequent words' counts, and one for each of its rare words."""
+SCORED = "row long, doc_id long, n_tokens long, n_known long, logs double, score double, kind long, token long, prior double"
+
+
+def _score(model: bytes, followers: Followers, p: dict[str, np.ndarray], words_n: tuple[np.ndarray, np.ndarray], pairs_n: tuple[np.ndarray, np.ndarray]):
+    """A row for each text (kind 2) with its score as far as frequent words and pairs go, and one for each rare word (0) and pair (1)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         subwords = Subwords(model)
+        schema = pa.schema([(c.split()[0], pa.int64() if c.endswith("long") else pa.float64()) for c in SCORED.split(", ")])
+
+        def batch(**columns) -> pa.RecordBatch:
+            count = len(columns["row"])
+            return pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(count, f.type) for f in schema], schema=schema)
+
         for block in text_blocks.small_blocks(batches):
-            words = text_blocks.words(block.column("text"))
+            words, rows = text_blocks.words(block.column("text")), block.num_rows
+            row = block.column("row").to_numpy()
             ids, begin = subwords.ids(words)
-            each = log_probabilities(p, followers, followers.unit[subwords.before(ids)], ids, begin)
-            score = np.add.reduceat(each.astype(np.float64), begin[:-1]) / np.log(10)
+            before = subwords.before(ids)
+            each = log_probabilities(p, followers, followers.unit[before], ids, begin).astype(np.float64)
+            at, rest, prior = left_to_pairs(followers, before, ids, each)
+            pairs = before[at] * subwords.size + ids[at]
+            entry, known = _entries(pairs_n[0], pairs)
+            each[at] = rest
+            each[at[known]] += np.log(pairs_n[1][entry[known]] + prior[known])
+            text = np.searchsorted(begin, at[~known], side="right") - 1
+            yield batch(row=row[text], kind=np.ones(len(text), np.int64), token=pairs[~known], prior=prior[~known])
 
             hashes, owner = text_blocks.signed(words.hashes()), words.owner()
-            entry = np.minimum(np.searchsorted(frequent, hashes), max(len(frequent) - 1, 0))
-            known = frequent[entry] == hashes if len(frequent) else np.zeros(len(hashes), bool)
-            rows = block.num_rows
-            logs = np.bincount(owner[known], np.log10(frequent_n[entry[known]] + 0.5), minlength=rows).astype(float) if known.any() else np.zeros(rows)
-            rare, where = hashes[~known], owner[~known]
-            row = block.column("row").to_numpy()
-            doc = block.column("doc_id")
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(row),
-                    doc,
-                    pa.array(np.diff(words.first) + 1),
-                    pa.array(np.bincount(owner[known], minlength=rows)),
-                    pa.array(logs),
-                    pa.array(score),
-                    pa.array(row),  # matches no word, and keeps these rows apart in the join
-                ],
-                ["row", "doc_id", "n_tokens", "n_known", "logs", "score", "rare"],
-            )
-            empty = pa.nulls(len(rare), pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(row[where]), empty, empty, empty, pa.nulls(len(rare), pa.float64()), pa.nulls(len(rare), pa.float64()), pa.array(rare)],
-                ["row", "doc_id", "n_tokens", "n_known", "logs", "score", "rare"],
+            entry, known = _entries(words_n[0], hashes)
+            yield batch(row=row[owner[~known]], kind=np.zeros(int((~known).sum()), np.int64), token=hashes[~known])
+            yield batch(
+                row=row,
+                doc_id=block.column("doc_id").to_pylist(),
+                n_tokens=np.diff(words.first) + 1,
+                n_known=np.bincount(owner[known], minlength=rows),
+                logs=np.bincount(owner[known], np.log10(words_n[1][entry[known]] + 0.5), minlength=rows).astype(float),
+                score=np.add.reduceat(each, begin[:-1]) / np.log(10),
+                kind=np.full(rows, 2),
+                token=row,  # keeps these rows apart in the join
             )
 
     return run
 
 
+def _most_frequent(tokens: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``count`` most frequent tokens in ascending order, and how often each occurs."""
+    top = tokens.select("token", "n").orderBy(F.col("n").desc(), "token").limit(count).toArrow()
+    token, n = top["token"].to_numpy(), top["n"].to_numpy().astype(float)
+    order = np.argsort(token)
+    return token[order], n[order]
+
+
 def _followers(pairs: DataFrame, subwords: Subwords) -> Followers:
     """Units and their followers from the counts of pairs of ids; what reaches the driver is bounded by the numbers of ids and units."""
     pairs = pairs.select(F.expr(f"token div {subwords.size}").alias("a"), F.expr(f"token % {subwords.size}").alias("b"), "n")
@@ -315,21 +357,22 @@ def score_texts(docs: DataFrame, training: Column, tokenizer: bytes) -> DataFram
 
     Returns ``doc_id``, ``n_tokens`` (words and one end), ``n_known`` (those that occur in
     the training texts), ``train_tokens``, ``base_score`` (log10 probability by smoothed
-    word counts) and ``score`` (log10 probability by the attention model). A NULL text
+    word counts) and ``score`` (log10 probability by the attention model and the counts of pairs). A NULL text
     counts as empty and consists of the end. ``tokenizer`` is the content of a SentencePiece model file.
     """
     ship_package(docs.sparkSession)
     train = docs.where(training).select("doc_id", "text")
     tokens = saved(train.mapInArrow(_token_counts(tokenizer), "kind long, token long, n long").groupBy("kind", "token").agg(F.sum("n").alias("n")), "language-model")
-    followers = _followers(tokens.where("kind = 1"), Subwords(tokenizer))
+    subwords = Subwords(tokenizer)
+    followers = _followers(tokens.where("kind = 1"), subwords)
 
     words = tokens.where("kind = 0")
     totals = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     ends = train.count()
     all_tokens, distinct = totals.n + ends, totals.v + (ends > 0)
-    top = sorted((r.token, r.n) for r in words.orderBy(F.col("n").desc(), "token").limit(FREQUENT_WORDS).collect())
-    frequent = np.array([t for t, _ in top], np.int64)
-    frequent_n = np.array([n for _, n in top], np.float64)
+    own_unit = np.flatnonzero(~followers.shares_unit).tolist()
+    in_units = F.expr(f"token div {subwords.size}").isin(own_unit) & F.expr(f"token % {subwords.size}").isin(own_unit)
+    frequent = _most_frequent(words, FREQUENT_WORDS), _most_frequent(tokens.where("kind = 1").where(~in_units), FREQUENT_PAIRS)
 
     p = first_parameters()
     ids = tokens.where("kind = 1").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
@@ -344,16 +387,14 @@ def score_texts(docs: DataFrame, training: Column, tokenizer: bytes) -> DataFram
                 at += shape[0] * shape[1]
 
     rows = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
-    schema = "row long, doc_id long, n_tokens long, n_known long, logs double, score double, rare long"
-    found = rows.mapInArrow(_score(tokenizer, followers, p, frequent, frequent_n), schema)
-    found = found.join(words.select(F.col("token").alias("rare"), "n"), "rare", "left")
-    is_rare = F.col("n_tokens").isNull()
+    found = rows.mapInArrow(_score(tokenizer, followers, p, *frequent), SCORED).join(tokens, ["kind", "token"], "left")
+    n = F.coalesce("n", F.lit(0))
     found = found.groupBy("row").agg(
         F.max("doc_id").alias("doc_id"),
         F.max("n_tokens").alias("n_tokens"),
-        (F.sum("n_known") + F.count(F.when(is_rare, F.col("n")))).alias("n_known"),
-        F.sum(F.when(is_rare, F.log10(F.coalesce("n", F.lit(0)) + 0.5)).otherwise(F.col("logs"))).alias("logs"),
-        F.max("score").alias("score"),
+        (F.sum("n_known") + F.count(F.when(F.col("kind") == 0, F.col("n")))).alias("n_known"),
+        F.sum(F.when(F.col("kind") == 0, F.log10(n + 0.5)).otherwise(F.col("logs"))).alias("logs"),
+        F.sum(F.when(F.col("kind") == 1, F.log10(n + F.col("prior"))).otherwise(F.col("score"))).alias("score"),
     )
     base = F.col("logs") + float(np.log10(ends + 0.5)) - F.col("n_tokens") * float(np.log10(all_tokens + 0.5 * (distinct + 1)))
     known = F.col("n_known") + (1 if ends else 0)

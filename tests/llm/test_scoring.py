@@ -158,6 +158,37 @@ def test_odds_of_the_next_id_sum_to_one():
     assert math.isclose(np.exp(each.reshape(size, 4)[:, 3].astype(float)).sum(), 1, rel_tol=1e-4)
 
 
+def test_odds_refined_by_pairs_sum_to_one():
+    """Made up for the test: random counts of pairs after a frequent id and after one that shares its unit."""
+    rng = np.random.default_rng(4)
+    size, units = 1500, language_model.UNITS
+    unit = np.minimum(np.arange(size), units - 1)
+    n = rng.integers(0, 5, (size, size)).astype(float)
+    by_unit = np.add.reduceat(np.add.reduceat(n, np.arange(units), axis=0), np.arange(units), axis=1)
+    followers = language_model.Followers(unit, n.sum(axis=1), by_unit)
+    ids = np.arange(size)
+    for a in (7, 1200):
+        each = (followers.log_odds[unit[a], unit] + followers.within).astype(float)
+        at, rest, prior = language_model.left_to_pairs(followers, np.full(size, a), ids, each)
+        each[at] = rest + np.log(n[a, at] + prior)
+        assert math.isclose(np.exp(each).sum(), 1, rel_tol=1e-4)
+
+
+def test_rare_words_are_expected_after_their_usual_neighbours(spark):
+    """Made up for the test: 1,100 frequent words in any order, and four rarer ones that come in fixed pairs."""
+    tokenizer = pieces.read_model(spark, pieces.model_path())
+    model = language_model.Subwords(tokenizer).model
+    words = [w[1:] for w in map(model.id_to_piece, range(model.vocab_size())) if w[0] == "▁" and w[1:].isascii() and w[1:].isalpha() and w[1:].islower()]
+    a, b, c, d = words[1100:1104]
+    rng = np.random.default_rng(6)
+    texts = [" ".join(rng.permutation(words[:1100])) for _ in range(60)] + [f"{a} {b}", f"{c} {d}"] * 30
+    texts += [f"{a} {b} {c} {d}", f"{a} {d} {c} {b}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scored = {r.doc_id: r for r in language_model.score_texts(docs, F.col("doc_id") < 120, tokenizer).collect()}
+    assert scored[120].score > scored[121].score + 0.3
+    assert math.isclose(scored[120].base_score, scored[121].base_score)
+
+
 def test_windows_score_each_id_once():
     begin = np.array([0, 1, 33, 34 + 31, 200, 1000])
     start, length, fresh = language_model.windows(begin)
