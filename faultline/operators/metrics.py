@@ -150,3 +150,27 @@ def majority_accuracy(df: DataFrame, class_col: Column, order_col: Column, part_
             F.sum("test_rows").cast("double"),
         ).alias("accuracy"),
     )
+
+
+def cutoff_counts(scored: DataFrame, group: str, cutoffs: Sequence[int]) -> DataFrame:
+    """Alarms at every cut-off, in percent of a score of 1, from one pass over ``score`` and ``label``.
+
+    One row per ``group`` and cut-off: ``n_test``, ``fails`` (label 1.0), ``tp`` and ``fp`` (flagged
+    fails and others; a row is flagged when its score exceeds the cut-off), ``precision`` and ``recall``.
+    """
+    fail = F.col("label") == 1.0
+
+    def flagged(pct: int, kind: Column) -> Column:
+        return F.count_if((F.col("score") > F.lit(pct / 100)) & kind)
+
+    counts = scored.groupBy(group).agg(
+        F.count(F.lit(1)).alias("n_test"),
+        F.count_if(fail).alias("fails"),
+        F.array(
+            *(F.struct(F.lit(c).alias("cutoff_pct"), flagged(c, fail).alias("tp"), flagged(c, ~fail).alias("fp")) for c in cutoffs)
+        ).alias("steps"),
+    )
+    tp, fp = F.col("tp"), F.col("fp")
+    return counts.select(group, "n_test", "fails", F.explode("steps").alias("s")).select(group, "s.cutoff_pct", "n_test", "fails", "s.tp", "s.fp").withColumns(
+        {"precision": F.try_divide(tp, tp + fp), "recall": F.try_divide(tp, F.col("fails"))}
+    )

@@ -31,6 +31,13 @@ class Scaling:
         return spark.createDataFrame(rows, "pos int, name string, mean double, std double, n bigint")
 
 
+def load_scaling(saved: DataFrame) -> Scaling:
+    """The statistics that :meth:`Scaling.to_frame` gave."""
+    rows = saved.orderBy("pos").collect()
+    name, mean, std = (tuple(r[c] for r in rows) for c in ("name", "mean", "std"))
+    return Scaling(name, mean, std, rows[0]["n"] if rows else 0)
+
+
 def fit_statistics(df: DataFrame, vector_col: str, width: int, ddof: int = 0) -> DataFrame:
     """One row per position: ``pos``, ``mean``, ``std`` (population when ``ddof=0``) and ``n``."""
     dev = F.stddev_pop if ddof == 0 else F.stddev_samp

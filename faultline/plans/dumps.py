@@ -38,7 +38,7 @@ def vector_dump_examples(spark: SparkSession, root: str) -> DataFrame:
         "dump_id",
         "run_ref",
         V.parse_vector(F.col("features_text")).alias("values"),
-        F.when(F.col("label_text").isNotNull(), F.element_at(V.parse_dense(F.col("label_text")), 1)).alias("label"),
+        F.try_element_at(V.parse_dense(F.col("label_text")), F.lit(1)).alias("label"),
     )
     return df.select("dump_id", "run_ref", F.posexplode("values").alias("pos", "value"), "label").select(
         "dump_id", "run_ref", F.col("pos").cast("int"), "value", "label"

@@ -8,13 +8,17 @@ its work folder (below ``spark.checkpoint.dir``) so scoring jobs can load it.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faultline.functions.weeks import week_start
 from faultline.operators import clean, features, forest, metrics
 from faultline.plans import runs as R
-from faultline.session import new_workspace
+from faultline.session import checkpoint_root, new_workspace
+from faultline.sources.tables import upsert
 
 CELL_SETTINGS = forest.ForestSettings(max_depth=2, bootstrap=False, feature_subset="all")
 
@@ -170,28 +174,72 @@ def scorable_runs(df: DataFrame) -> DataFrame:
     )
 
 
-def merge_scores(spark: SparkSession, new_scores: DataFrame, table: str | None, out: str) -> str:
-    """Write ``new_scores`` as a new version of a score table keyed by (run_id, uploaded_at).
+SCORE_KEY = [R.KEY, "uploaded_at"]
 
-    Earlier scores of the same records are replaced; other records are kept.
-    """
-    merged = new_scores
-    if table:
-        old = spark.read.parquet(table)
-        merged = old.join(new_scores.select(R.KEY, "uploaded_at"), [R.KEY, "uploaded_at"], "left_anti").unionByName(new_scores)
-    merged.write.mode("overwrite").parquet(out)
-    return out
+
+def score_table(spark: SparkSession, root: str) -> str:
+    """The lasting score table of the data in ``root``, below the cluster's shared folder."""
+    return f"{checkpoint_root(spark)}/run_scores/{hashlib.sha256(root.encode()).hexdigest()[:16]}"
 
 
 def forest_score_runs(
-    spark: SparkSession, root: str, workspace: str | None = None, score_table: str | None = None
+    spark: SparkSession, root: str, workspace: str | None = None, table: str | None = None
 ) -> DataFrame:
-    """Fit, persist, then score every scorable record once; write and return the score table."""
+    """Fit, persist, then score every scorable record once; returns the scores.
+
+    They also replace earlier scores of the same records in ``table``, by default the one
+    that :func:`score_table` names. It is partitioned by the week of the upload.
+    """
     out = new_workspace(spark, "forest_score_runs", workspace)
     df = R.runs(spark, root)
     train, _ = _train_test(R.labeled_examples(df))
     model = forest.fit_forest(train)
     forest.save_model(model, f"{out}/model")
     scored = forest.score(forest.load_forest(f"{out}/model"), scorable_runs(df), out_col="score")
-    path = merge_scores(spark, scored.select(R.KEY, "uploaded_at", "part", "score"), score_table, f"{out}/scores")
-    return spark.read.parquet(path)
+    scored.select(*SCORE_KEY, "part", "score").write.parquet(f"{out}/scores")
+    scores = spark.read.parquet(f"{out}/scores")
+    dated = scores.withColumn("uploaded_week", week_start(F.col("uploaded_at")))
+    upsert(dated, table or score_table(spark, root), SCORE_KEY, "uploaded_week", f"{out}/merged")
+    return scores
+
+
+# --- unusable records --------------------------------------------------------------
+
+
+class UnusableRecords(ValueError):
+    """Records that training can't use, under the policy that allows none."""
+
+    def __init__(self, bad_labels: int, bad_features: int):
+        super().__init__(f"{bad_labels} records with a bad label and {bad_features} with a bad feature")
+        self.bad_labels, self.bad_features = bad_labels, bad_features
+
+
+def forest_job(df: DataFrame, out: str, on_invalid: str = "error") -> DataFrame:
+    """The forest job on test-run records, with a choice of what unusable ones do.
+
+    'error' stops before training with :class:`UnusableRecords`, 'skip' leaves them out, and
+    'zero' sets unusable features to 0.0 and leaves out only records without a usable tag.
+    """
+    examples = {"error": R.labeled_examples, "skip": R.labeled_examples, "zero": zero_filled_examples}[on_invalid](df)
+    if on_invalid == "error":
+        bad = {r["reason"]: r["count"] for r in dropped_counts(df).collect()}
+        if bad:
+            raise UnusableRecords(bad.get("bad_label", 0), bad.get("bad_feature", 0))
+    return run_forest_job(df.sparkSession, examples, out, (R.KEY, "uploaded_at"))
+
+
+def forest_invalid_policy(spark: SparkSession, root: str, workspace: str | None = None) -> DataFrame:
+    """The forest job under each choice for unusable records, with the numbers of these records."""
+    out = new_workspace(spark, "forest_invalid_policy", workspace)
+    df = R.runs(spark, root)
+    bad = {r["reason"]: r["count"] for r in dropped_counts(df).collect()}
+    counts = bad.get("bad_label", 0), bad.get("bad_feature", 0)
+    rows = []
+    for choice in ("error", "skip", "zero"):
+        try:
+            rows.append((choice, True, *counts, *forest_job(df, f"{out}/{choice}", choice).first()))
+        except UnusableRecords as found:
+            rows.append((choice, False, found.bad_labels, found.bad_features, None, None, None))
+    return spark.createDataFrame(
+        rows, "on_invalid string, trained boolean, bad_labels bigint, bad_features bigint, n_train bigint, n_test bigint, rmse double"
+    )

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.functions import network as netexpr
-from faultline.operators import averaging, metrics, trainer
+from faultline.operators import averaging, clean, features, metrics, standardize, trainer
 from faultline.operators import network as net
 from faultline.plans import runs as R
 from faultline.plans import specimens as S
@@ -119,7 +119,11 @@ def report_binary(scored: DataFrame, count_name: str = "n_test") -> DataFrame:
 
 def binary_mlp_workflow(spark: SparkSession, root: str, workspace: str | None = None) -> DataFrame:
     """Standardize, train by parameter averaging, report on the test part."""
-    out = new_workspace(spark, "binary_mlp_workflow", workspace)
+    return train_and_report(spark, root, new_workspace(spark, "binary_mlp_workflow", workspace))
+
+
+def train_and_report(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """The binary job in the folder ``out``, which then holds the network for :func:`score_with_saved`."""
     result, st, _, _ = train_binary(spark, root, out)
     save_parameters(spark, result.theta, f"{out}/parameters")
     spark.createDataFrame(
@@ -131,6 +135,30 @@ def binary_mlp_workflow(spark: SparkSession, root: str, workspace: str | None =
     return report_binary(scored)
 
 
+def score_with_saved(df: DataFrame, saved: str) -> DataFrame:
+    """Test-run records scored by the network that a binary job left in the folder ``saved``.
+
+    Only the saved parameters and training statistics are used, so a record's output does
+    not depend on the others. The tag plays no role; records without ten usable features
+    are left out. ``run_id, uploaded_at, output`` and ``prediction`` (1.0 above 0.5).
+    """
+    spark = df.sparkSession
+    params = [r["value"] for r in spark.read.parquet(f"{saved}/parameters").orderBy("pos").collect()]
+    scaling = standardize.load_scaling(spark.read.parquet(f"{saved}/scaling"))
+    rows = df.select(R.KEY, "uploaded_at", *clean.clean_columns(df, scaling.names)).where(clean.all_good(scaling.names))
+    vector = standardize.standardize(features.assemble(scaling.names), scaling)
+    scored = rows.select(R.KEY, "uploaded_at", netexpr.tanh_output(vector, params, BINARY_SIZES).alias("output"))
+    return scored.withColumn("prediction", metrics.threshold_class(F.col("output")))
+
+
+def mlp_score_saved_network(spark: SparkSession, root: str, workspace: str | None = None, saved: str | None = None) -> DataFrame:
+    """Scores all test runs with the network in ``saved``; without one, the binary job is run first to leave one."""
+    if saved is None:
+        saved = new_workspace(spark, "binary_mlp_workflow", workspace)
+        train_and_report(spark, root, saved)
+    return score_with_saved(R.runs(spark, root), saved)
+
+
 def mlp_resume_after_stop(
     spark: SparkSession, root: str, workspace: str | None = None, stop_after: int = 7
 ) -> DataFrame:

@@ -8,6 +8,8 @@ result is per key or per group, one partial aggregation. None collects rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -126,17 +128,18 @@ def zero_fill_features(spark: SparkSession, root: str) -> DataFrame:
 # --- usable rows, split, features ------------------------------------------------
 
 
-def usable_rows(df: DataFrame) -> DataFrame:
+def usable_rows(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Rows the workflows keep: tag '0' or '1' and ten clean, finite-or-not-NaN features.
 
-    Output ``run_id, uploaded_at, label`` (1.0 for '1', 0.0 for '0') and the
-    ten features. Repeated records are kept.
+    Output ``run_id, uploaded_at, label`` (1.0 for '1', 0.0 for '0'), the ten
+    features and the columns ``keep`` as they are. Repeated records are kept.
     """
     cleaned = df.where(F.col("test_tag").isin(*GOOD_TAGS)).select(
         F.col(KEY),
         F.col("uploaded_at"),
         F.col("test_tag").cast("double").alias("label"),
         *clean.clean_columns(df, RUN_FEATURES),
+        *keep,
     )
     return cleaned.where(clean.all_good(RUN_FEATURES))
 
