@@ -3,8 +3,9 @@
 A line that returns in many documents of one host is a menu, banner or footer rather than
 text. Each line is normalised and hashed, the different documents that hold it are counted
 per host, lines above the limit are removed, and a document that loses too much is
-rejected. Documents are told apart by their length, so that copies and edited copies of a
-page never push its own text over the limit. Everything runs as DataFrame expressions.
+rejected. Documents are told apart by what they hold besides the line: its word pair of least
+hash. Copies and edited copies mostly agree in it, so they never push their own text over the
+limit, while pages that merely share a banner differ. Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -15,10 +16,9 @@ from pyspark.sql import functions as F
 from faultline.llm.components import saved
 from faultline.sources.tables import read_table
 
-#: A line is frequent when so many documents of its host hold it, of so many lengths, and this share of them.
+#: A line is frequent when so many different documents of its host hold it, and they are this share of all that do.
 LEAST_DOCUMENTS = 20
-LEAST_LENGTHS = 16
-LEAST_SHARE = 0.001
+LEAST_DIFFERENT = 0.25
 #: A document is depleted when a smaller share of its text is left.
 SHARE_LEFT = 0.2
 
@@ -78,19 +78,33 @@ def text_counts(docs: DataFrame) -> DataFrame:
     ).drop("_words", "_lines", "_windows", "_again")
 
 
-def frequent_lines(measured: DataFrame) -> DataFrame:
+def _least_pair(line: Column) -> Column:
+    """The least hash of two neighbouring words of a line."""
+    # The words are bound to a name, so that they are not split again for every pair.
+    words = F.array(word_list(line))
+    return F.transform(words, lambda w: F.array_min(F.transform(w, lambda x, i: F.xxhash64(x, F.get(w, i + 1)))))[0]
+
+
+def held_lines(measured: DataFrame) -> DataFrame:
+    """``doc_id, host, line, besides``: each line of a document once, with the least pair of its other lines."""
+    least = F.array_min(F.transform("lines", lambda x: F.struct(x["least"], x["line"])))
+    rows = measured.select("doc_id", "host", "lines", least.alias("first"))
+    others = F.filter("lines", lambda x: x["line"] != F.col("first.line"))
+    rows = rows.withColumn("second", F.array_min(F.transform(others, lambda x: x["least"])))
+    rows = rows.select("doc_id", "host", "first", "second", F.explode(F.array_distinct("lines.line")).alias("line"))
+    besides = F.when(F.col("line") == F.col("first.line"), F.col("second")).otherwise(F.col("first.least"))
+    return rows.select("doc_id", "host", "line", F.coalesce(besides, F.lit(0)).alias("besides"))
+
+
+def frequent_lines(held: DataFrame) -> DataFrame:
     """``(host, line)``: the lines that too many different documents of a host hold.
 
-    A line needs both a share of the host's documents and documents of many lengths:
-    copies and edited copies of one text have almost the same number of words, pages that
-    merely share a banner do not. Lengths are marked in 64 bits, in steps of two percent.
+    An edited copy differs from the others besides a line only where the edit has the least
+    pair, which is rare; hence the least share. The limit is the same for hosts of any size.
     """
-    per_host = measured.groupBy("host").agg(F.count("*").alias("documents"))
-    mark = F.expr("shiftleft(1L, cast(floor(ln(greatest(n_words, 1)) / ln(1.02D)) % 64 AS int))")
-    held = measured.select("host", mark.alias("mark"), F.explode(F.array_distinct("lines.line")).alias("line"))
-    counted = held.groupBy("host", "line").agg(F.count("*").alias("n"), F.bit_count(F.bit_or("mark")).alias("lengths"))
-    counted = counted.where((F.col("n") >= LEAST_DOCUMENTS) & (F.col("lengths") >= LEAST_LENGTHS))
-    return counted.join(per_host, "host").where(F.col("n") >= F.col("documents") * LEAST_SHARE).select("host", "line")
+    counted = held.groupBy("host", "line").agg(F.count("*").alias("n"), F.count_distinct("besides").alias("different"))
+    enough = (F.col("different") >= LEAST_DOCUMENTS) & (F.col("different") >= LEAST_DIFFERENT * F.col("n"))
+    return counted.where(enough).select("host", "line")
 
 
 def verdicts(docs: DataFrame) -> DataFrame:
@@ -107,13 +121,15 @@ def verdicts(docs: DataFrame) -> DataFrame:
     host = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
     text = F.coalesce("text", F.lit(""))
     lines = F.transform(
-        _lines_with_a_word(_normal(text)),
-        lambda line: F.struct(F.xxhash64(F.trim(line)).alias("line"), F.length(line).alias("chars")),
+        _lines_with_a_word(text),
+        lambda line: F.struct(
+            F.xxhash64(F.trim(_normal(line))).alias("line"), F.length(line).alias("chars"), _least_pair(line).alias("least")
+        ),
     )
     measured = text_counts(docs.select("doc_id", "text", host.alias("host"))).select("doc_id", "host", *COUNTS, lines.alias("lines"))
     measured = saved(measured, "line-rules")
-    held = measured.select("doc_id", "host", F.explode(F.array_distinct("lines.line")).alias("line"))
-    removed = held.join(frequent_lines(measured), ["host", "line"]).groupBy("doc_id").agg(F.collect_set("line").alias("removed"))
+    held = held_lines(measured)
+    removed = held.join(frequent_lines(held), ["host", "line"]).groupBy("doc_id").agg(F.collect_set("line").alias("removed"))
     left = F.expr("aggregate(filter(lines, l -> NOT array_contains(removed, l.line)), 0L, (n, l) -> n + l.chars)")
     whole = F.expr("aggregate(lines, 0L, (n, l) -> n + l.chars)")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
@@ -131,12 +147,14 @@ def without_rejected(docs: DataFrame) -> DataFrame:
 
     Rows that share an id stay or go together.
     """
-    found = verdicts(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.min("kept").alias("_kept"), F.max("removed").alias("_removed"))
+    found = verdicts(docs).groupBy(F.col("doc_id").alias("_id")).agg(
+        F.min("kept").alias("_kept"), F.flatten(F.collect_set("removed")).alias("_removed")
+    )
     rest = F.array_join(
         F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("_removed", F.xxhash64(F.trim(_normal(line))))), "\n"
     )
     kept = docs.join(found.where("_kept"), F.col("doc_id").eqNullSafe(F.col("_id")))
-    kept = kept.withColumn("text", F.when(F.col("_removed").isNull(), F.col("text")).otherwise(rest))
+    kept = kept.withColumn("text", F.when(F.size("_removed") == 0, F.col("text")).otherwise(rest))
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return kept.select(*docs.columns)

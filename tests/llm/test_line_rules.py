@@ -41,8 +41,12 @@ def test_counts_of_every_document(spark, sf0001):
         assert not (failed and row.kept)
 
 
+LETTERS = str.maketrans("0123456789", "abcdefghij")
+
+
 def body(seed, words):
-    return " ".join(f"w{(seed * 7919 + k * 104729) % 1000003}" for k in range(words))
+    """Made-up words of letters; lines are compared with every number as 0, so digits would make them equal."""
+    return " ".join(f"w{(seed * 7919 + k * 104729) % 1000003}" for k in range(words)).translate(LETTERS)
 
 
 def test_banner_pages_go_and_copies_stay(spark):
@@ -59,6 +63,53 @@ def test_banner_pages_go_and_copies_stay(spark):
     assert kept[200].text == rows[80][1] and kept[300].text == rows[120][1]
 
 
+def plain_frequent(docs):
+    """Lines that 20 or more different documents of a host hold, and a quarter of all that do."""
+    holders = {}
+    for text, host in docs:
+        lines = set(text.split("\n"))
+        for line in lines:
+            rest = frozenset(lines - {line})
+            holders.setdefault((host, line), []).append(rest)
+    return {k for k, rests in holders.items() if len(set(rests)) >= max(20, len(rests) / 4)}
+
+
+def test_pages_of_one_banner(spark):
+    """Made up for the test: 2,000 pages of one banner and few own words, among copies of a long text."""
+    banner = "Home | News " + body(1, 300)
+    rows = [(i, f"{banner}\n{body(1000 + 7 * i, 3 + i % 40)}", "a", "", "") for i in range(2000)]
+    rows += [(5000 + i, "\n".join(body(k, 60) for k in range(20, 26)), "a", "", "") for i in range(3000)]
+    rows += [(9000 + i, f"{banner}\n{body(50 + i, 90)}", "b", "", "") for i in range(10)]
+    verdict = {r.doc_id: r for r in line_rules.verdicts(spark.createDataFrame(rows, SCHEMA)).collect()}
+    frequent = plain_frequent([(r[1], r[2]) for r in rows])
+    assert frequent == {("a", banner)}
+    for doc_id, text, host, *_ in rows:
+        lost = sum(len(line) for line in text.split("\n") if (host, line) in frequent)
+        assert verdict[doc_id].kept == (lost <= 0.8 * len(text)), doc_id
+        assert (verdict[doc_id].removed is not None) == (lost > 0)
+
+
+def test_edited_copies_stay(spark):
+    """Made up for the test: 400 copies of a text, each with other words in place of a fiftieth."""
+    lines = [body(k, 40) for k in range(10)]
+    rows = []
+    for i in range(400):
+        mine = [line.split(" ") for line in lines]
+        for k in range(8):
+            mine[(i + 3 * k) % 10][(7 * i + k) % 40] = f"new{i}x{k}"
+        rows.append((i, "\n".join(" ".join(w) for w in mine), "a", "", ""))
+    assert all(r.kept for r in line_rules.verdicts(spark.createDataFrame(rows, SCHEMA)).collect())
+
+
+def test_rows_that_share_an_id(spark):
+    """Made up for the test: two texts under one id lose the lines that either has to lose."""
+    first, second = "menu " + body(1, 60), "footer " + body(2, 60)
+    rows = [(i, f"{first}\n{body(100 + i, 300)}\n{second}", "a", "", "") for i in range(40)]
+    rows += [(77, f"{first}\n{body(900, 300)}", "a", "", ""), (77, f"{second}\n{body(901, 300)}", "a", "", "")]
+    kept = line_rules.without_rejected(spark.createDataFrame(rows, SCHEMA))
+    assert {r.text for r in kept.where("doc_id = 77").collect()} == {body(900, 300), body(901, 300)}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert line_rules.verdicts(docs).count() == 0
