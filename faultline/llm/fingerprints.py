@@ -7,25 +7,22 @@ of least rank, with its level, is the sample. Two texts agree in a place with a
 probability equal to their generalised Jaccard similarity, the sum of the smaller weights
 over the sum of the larger ones, so the share of equal places estimates it.
 
-Everything runs as DataFrame expressions. A rank is kept in the upper half of a long number
-and a hash of the sample in the lower half, so that all places are plain minima of one
-aggregation.
+Two versions of a text are sampled together: they share most words, and the random numbers
+of a word serve both. Everything runs as DataFrame expressions. A rank is kept in the upper
+half of a long number and a hash of the sample in the lower half, so that all places are
+plain minima of one aggregation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultline.llm.components import saved
 from faultline.llm.line_rules import LOWER, UPPER, word_list
-from faultline.sources.tables import read_table
 
 PLACES = 32
 #: Places that are sampled together in one row.
-GROUP = 8
-#: Slices that the ids are cut into when each document is put beside the next one.
-SLICES = 1024
+GROUP = 2
 
 
 def _uniform(bits: str, shift: int) -> str:
@@ -33,54 +30,74 @@ def _uniform(bits: str, shift: int) -> str:
     return f"(((shiftrightunsigned({bits}, {shift}) & 2097151L) + 0.5D) / 2097152D)"
 
 
-def _samples(rows: DataFrame, keys: list[str]) -> DataFrame:
+def _samples(rows: DataFrame, keys: list[str], versions: int) -> DataFrame:
     """The least packed rank of each place over the hashed words of each key, ``GROUP`` places to a row.
 
     A row for each group of places keeps the generated code small enough to be compiled.
     """
     groups = F.explode(F.sequence(F.lit(0), F.lit(PLACES // GROUP - 1)))
-    rows = rows.select(*keys, "log_weight", "word", groups.alias("group"))
+    weights = [f"w{v}" for v in range(versions)]
+    rows = rows.select(*keys, *weights, "word", groups.alias("group"))
     keys = [*keys, "group"]
     each = range(GROUP)
-    rows = rows.selectExpr(*keys, "log_weight", *(f"xxhash64(word, group * {GROUP} + {k}) AS a{k}" for k in each))
+    rows = rows.selectExpr(*keys, *weights, *(f"xxhash64(word, group * {GROUP} + {k}) AS a{k}" for k in each))
     gamma = (f"-ln({_uniform(f'a{k}', 0)} * {_uniform(f'a{k}', 21)}) AS r{k}" for k in each)
     rows = rows.selectExpr("*", *(f"xxhash64(a{k}) AS b{k}" for k in each), *gamma)
-    rows = rows.selectExpr("*", *(f"floor(log_weight / r{k} + {_uniform(f'a{k}', 42)}) AS t{k}" for k in each))
+    # The log of c / (y * exp(r)), where ln y = r * (t - beta), is m - r * t with m the same for every weight.
+    second = (f"-ln({_uniform(f'b{k}', 0)} * {_uniform(f'b{k}', 21)})" for k in each)
+    rows = rows.selectExpr("*", *(f"ln({c}) - r{k} * (1D - {_uniform(f'a{k}', 42)}) AS m{k}" for k, c in zip(each, second)))
+    levels = (f"floor(w{v} / r{k} + {_uniform(f'a{k}', 42)}) AS t{k}_{v}" for k in each for v in range(versions))
+    rows = rows.selectExpr("*", *levels)
 
-    def packed(k: int) -> Column:
-        # The log of c / (y * exp(r)), where ln y = r * (t - beta), moved into 0 to 2000 in steps of a millionth.
-        c = f"-ln({_uniform(f'b{k}', 0)} * {_uniform(f'b{k}', 21)})"
-        rank = f"ln({c}) - r{k} * (t{k} - {_uniform(f'a{k}', 42)} + 1)"
-        steps = f"cast((greatest(least({rank}, 999D), -999D) + 1000D) * 1000000D as bigint)"
-        return F.expr(f"shiftleft({steps}, 32) | (xxhash64(b{k}, t{k}) & 4294967295L)")
+    def packed(k: int, v: int) -> Column:
+        # Ranks lie between -150 and 4, whatever the hashes are; they are kept in steps of a ten-millionth. A word
+        # that the version lacks has no rank.
+        steps = f"floor((m{k} - r{k} * t{k}_{v} + 150D) * 10000000D)"
+        return F.expr(f"shiftleft({steps}, 32) | ((b{k} ^ t{k}_{v}) & 4294967295L)")
 
-    return rows.groupBy(*keys).agg(*(F.min(packed(k)).alias(f"p{k}") for k in each))
+    return rows.groupBy(*keys).agg(*(F.min(packed(k, v)).alias(f"p{k}_{v}") for k in each for v in range(versions)))
 
 
-def fingerprint_places(texts: DataFrame, keys: list[str]) -> DataFrame:
-    """``keys`` and ``places``, one number for each place, of every row's ``text``.
+def fingerprint_places(texts: DataFrame, keys: list[str], columns: dict[str, str]) -> DataFrame:
+    """``keys`` and the ``PLACES`` numbers of one or two texts of every row.
 
-    The keys tell rows apart. Words are lower-cased runs of anything but white space; a
-    text without words counts as one empty word.
+    ``columns`` names the text columns and what to call their fingerprints. The keys tell
+    rows apart. Words are lower-cased runs of anything but white space; a text without words
+    counts as one empty word.
     """
-    rows = texts.select(*keys, word_list(F.translate("text", UPPER, LOWER)).alias("words"))
-    words = F.when(F.size("words") > 0, F.col("words")).otherwise(F.array(F.lit("")))
-    rows = rows.select(*keys, F.sort_array(F.transform(words, lambda w: F.xxhash64(w))).alias("words"))
-    # Equal words stand together now, so each is counted by where its run starts and ends.
-    starts = "filter(sequence(0, size(words) - 1), i -> i = 0 OR words[i] != words[greatest(i - 1, 0)])"
+
+    def hashed(text: str, version: int) -> Column:
+        words = word_list(F.translate(text, UPPER, LOWER))
+        words = F.when(F.size(words) > 0, words).otherwise(F.array(F.lit("")))
+        # The last bit of a hash tells the version, so that equal words of both stand together in order.
+        return F.transform(words, lambda w: F.xxhash64(w).bitwiseAND(F.lit(-2)).bitwiseOR(F.lit(version)))
+
+    hashes = [hashed(text, v) for v, text in enumerate(columns)]
+    rows = texts.select(*keys, F.sort_array(F.concat(*hashes)).alias("words"))
+    starts = "filter(sequence(0, size(words) - 1), i -> i = 0 OR (words[i] & -2L) != (words[greatest(i - 1, 0)] & -2L))"
     rows = rows.select(*keys, "words", F.expr(starts).alias("starts"))
     ends = "concat(slice(starts, 2, size(starts)), array(size(words)))"
-    runs = rows.selectExpr(*keys, f"explode_outer(zip_with(starts, {ends}, (i, j) -> struct(words[i] AS word, j - i AS n))) AS run")
-    sampled = _samples(runs.select(*keys, "run.word", F.log("run.n").alias("log_weight")), keys)
-    part = F.array(*(F.col(f"p{k}").bitwiseAND(F.lit(0xFFFFFFFF)) for k in range(GROUP)))
-    parts = F.array_sort(F.collect_list(F.struct("group", part.alias("places"))))
-    return sampled.groupBy(*keys).agg(F.flatten(F.transform(parts, lambda p: p["places"])).alias("places"))
+    # Each word with its count in all versions and in the second one.
+    second = "aggregate(slice(words, i + 1, j - i), 0L, (n, x) -> n + (x & 1L))"
+    run = f"zip_with(starts, {ends}, (i, j) -> struct(words[i] & -2L AS word, j - i AS n, {second} AS n1))"
+    runs = rows.selectExpr(*keys, f"explode({run}) AS run").selectExpr(*keys, "run.*")
+    counts = ["n - n1", "n1"][: len(columns)]
+    weights = [f"CASE WHEN {n} > 0 THEN ln({n}) END AS w{v}" for v, n in enumerate(counts)]
+    sampled = _samples(runs.selectExpr(*keys, "word", *weights), keys, len(columns))
+
+    def parts(version: int) -> Column:
+        part = F.array(*(F.col(f"p{k}_{version}").bitwiseAND(F.lit(0xFFFFFFFF)) for k in range(GROUP)))
+        return F.array_sort(F.collect_list(F.struct("group", part.alias("places"))))
+
+    return sampled.groupBy(*keys).agg(
+        *(F.flatten(F.transform(parts(v), lambda p: p["places"])).alias(name) for v, name in enumerate(columns.values()))
+    )
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``places`` for every row; equal texts get equal fingerprints, and a NULL text counts as empty."""
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.monotonically_increasing_id().alias("row"))
-    return fingerprint_places(rows, ["row", "doc_id"]).drop("row")
+    return fingerprint_places(rows, ["row", "doc_id"], {"text": "places"}).drop("row")
 
 
 def as_text(places: Column) -> Column:
@@ -88,67 +105,7 @@ def as_text(places: Column) -> Column:
     return F.lower(F.array_join(F.transform(places, lambda p: F.lpad(F.hex(p), 8, "0")), ""))
 
 
-def _digits(fingerprint: Column) -> Column:
-    """The places of a fingerprint that is given as text."""
-    return F.transform(F.sequence(F.lit(0), F.lit(PLACES - 1)), lambda k: F.substring(fingerprint, k * 8 + 1, F.lit(8)))
-
-
 def likeness(a: Column, b: Column) -> Column:
     """The share of equal places, an estimate of the generalised Jaccard similarity."""
     equal = F.filter(F.arrays_zip(a.alias("a"), b.alias("b")), lambda p: p["a"] == p["b"])
     return F.size(equal) / float(PLACES)
-
-
-def with_next(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``row``, ``text`` and ``next_text`` for every row, partitioned by ``slice``.
-
-    The next document has the next smaller ``doc_id``; after the last comes the first, and
-    a NULL id stands last. The ids are cut into slices of equal width and only the rows of
-    a slice are sorted together; each slice ends with the first text of the one after it.
-    """
-    bounds = docs.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).first()
-    low, high = bounds.low or 0, bounds.high or 0
-    part = F.coalesce(F.floor((F.lit(high) - F.col("doc_id")) / float(high - low + 1) * SLICES), F.lit(SLICES - 1)).cast("int")
-    docs = docs.withColumn("slice", part)
-    falling = [F.col("doc_id").desc_nulls_last(), F.col("row")]
-    # The first row of every slice, at most SLICES of them, and the slice that it follows.
-    heads = docs.groupBy("slice").agg(F.min(F.struct((-F.col("doc_id")).alias("id"), F.col("row"))).alias("head")).withColumn("_all", F.lit(0))
-    order = Window.partitionBy("_all").orderBy("slice")
-    every = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    heads = heads.select(F.col("head.row").alias("row"), F.coalesce(F.lag("slice").over(order), F.last("slice").over(every)).alias("slice"))
-    first_texts = docs.select("row", F.col("text").alias("after")).join(F.broadcast(heads), "row").select("slice", "after")
-    inside = docs.withColumn("inner", F.lead("text").over(Window.partitionBy("slice").orderBy(*falling)))
-    return inside.join(first_texts, "slice").select("slice", "row", "doc_id", "text", F.coalesce("inner", "after").alias("next_text"))
-
-
-def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
-    """Fingerprints of all documents and of edited copies, with their likeness to each other and to the next document.
-
-    In the edited copy, the last half of a text's characters gives way to the first as many
-    of the next document by falling id. The likenesses show how fingerprints follow an edit.
-    """
-    docs = read_table(spark, root, "documents").select(
-        "doc_id", F.coalesce("text", F.lit("")).alias("text"), F.monotonically_increasing_id().alias("row")
-    )
-    both = with_next(docs).withColumn("n_chars", F.length("text"))
-    half = F.expr("cast(n_chars div 2 as int)")
-    edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars") - half), F.substring("next_text", F.lit(1), half))
-    both = both.withColumn("edited", edited).withColumn("sha", F.unhex(F.sha2(F.col("edited").cast("binary"), 256)))
-    kinds = F.array(*(F.struct(F.lit(k).alias("kind"), F.col(t).alias("text")) for k, t in enumerate(("text", "edited"))))
-    keys = ["slice", "row", "doc_id", "n_chars", "sha"]
-    texts = both.select(*keys, F.explode(kinds).alias("k")).select(*keys, "k.kind", "k.text")
-    # Rows are dealt by slice already, so none of this moves them.
-    places = fingerprint_places(texts, [*keys, "kind"])
-    own, other = (F.max(F.when(F.col("kind") == k, F.col("places"))) for k in (0, 1))
-    found = saved(places.groupBy(*keys).agg(own.alias("places"), other.alias("edited_places")), "fingerprints")
-    # On the short fingerprints the next document is found the same way.
-    light = with_next(found.select("doc_id", "row", as_text(F.col("places")).alias("text")))
-    return light.join(found.select("row", "n_chars", "sha", "places", "edited_places"), "row").select(
-        "doc_id",
-        F.col("n_chars").cast("long").alias("n_chars"),
-        F.lower(F.hex("sha")).alias("edited_sha256"),
-        F.col("text").alias("fingerprint"),
-        as_text(F.col("edited_places")).alias("edited_fingerprint"),
-        likeness(F.col("places"), F.col("edited_places")).alias("near_edited"),
-        likeness(_digits(F.col("text")), _digits(F.col("next_text"))).alias("near_next"),
-    )

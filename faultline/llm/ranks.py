@@ -1,12 +1,16 @@
-"""Exact places of rows in a sorted order, without sorting a whole group in one task."""
+"""Exact places of rows in a sorted order, and their neighbours there, without sorting a whole group in one task."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from faultline.llm.components import saved
+
 #: Slices that a group is cut into; the sums over them are all that one task sees of a group.
 SLICES = 4096
+#: Neighbouring rows that one task puts beside each other.
+SLICE_ROWS = 200
 
 
 def running_total(rows: DataFrame, group: list[str], order: Column, ties: list[str], size: Column, name: str) -> DataFrame:
@@ -29,3 +33,31 @@ def running_total(rows: DataFrame, group: list[str], order: Column, ties: list[s
 def seeded_draw(seed: int, *columns: str) -> Column:
     """A number from 0 up to 1 that only the seed and the columns' values decide."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / F.lit(float(1 << 53))
+
+
+def numbered(rows: DataFrame) -> DataFrame:
+    """Saved ``rows`` with ``index``: 0, 1, 2 and so on without gaps, in the order of their partitions.
+
+    Each partition counts its own rows; where it begins follows from the sizes of those before it.
+    """
+    rows = saved(rows.withColumn("_id", F.monotonically_increasing_id()), "numbered")
+    rows = rows.withColumns({"_part": F.shiftright("_id", 33), "_place": F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))})
+    before = Window.partitionBy("_all").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy("_part").count().withColumn("_all", F.lit(0))
+    begins = sizes.select("_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_begin"))
+    return rows.join(begins, "_part").withColumn("index", F.col("_begin") + F.col("_place")).drop("_id", "_part", "_place", "_begin")
+
+
+def with_next(rows: DataFrame, column: str, name: str) -> DataFrame:
+    """``rows`` with ``name``: the ``column`` of the row with the next ``index``; after the last comes the first.
+
+    ``index`` counts from 0 without gaps. Rows are dealt by ``slice``, ``SLICE_ROWS``
+    neighbours each, and every slice also gets the first row of the one after it.
+    """
+    last = rows.agg(F.max("index")).first()[0] or 0
+    slices = last // SLICE_ROWS + 1
+    rows = rows.withColumn("slice", F.floor(F.col("index") / SLICE_ROWS))
+    heads = rows.where(F.col("index") % SLICE_ROWS == 0)
+    heads = heads.select(F.pmod(F.col("slice") - 1, F.lit(slices)).alias("slice"), F.col(column).alias("_after"))
+    inside = rows.withColumn("_inner", F.lead(column).over(Window.partitionBy("slice").orderBy("index")))
+    return inside.join(heads, "slice").withColumn(name, F.coalesce("_inner", "_after")).drop("_inner", "_after")

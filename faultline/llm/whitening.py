@@ -16,10 +16,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.mllib.linalg import DenseMatrix
 from pyspark.mllib.linalg.distributed import BlockMatrix, IndexedRowMatrix
 from pyspark.mllib.util import MLUtils
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.llm.components import saved
+from faultline.llm.ranks import numbered
 from faultline.sources.tables import read_table
 
 STEPS = 256
@@ -39,19 +40,6 @@ def _usable(vector: Column) -> Column:
     return vector.isNotNull() & F.coalesce(finite, F.lit(False))
 
 
-def numbered(rows: DataFrame) -> DataFrame:
-    """Saved ``rows`` with ``index``: 0, 1, 2 and so on without gaps.
-
-    Each file part counts its own rows; where a part begins follows from the sizes of those before it.
-    """
-    rows = saved(rows.withColumn("_id", F.monotonically_increasing_id()), "whitening")
-    rows = rows.withColumns({"_part": F.shiftright("_id", 33), "_place": F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))})
-    before = Window.partitionBy("_all").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = rows.groupBy("_part").count().withColumn("_all", F.lit(0))
-    begins = sizes.select("_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_begin"))
-    return rows.join(begins, "_part").withColumn("index", F.col("_begin") + F.col("_place")).drop("_id", "_part", "_place", "_begin")
-
-
 def block_matrix(rows: DataFrame, width: int) -> BlockMatrix:
     """The arrays ``row`` as matrix rows at their ``index``, in blocks of ``BLOCK_ROWS`` rows."""
     vectors = rows.select("index", array_to_vector("row").alias("vector"))

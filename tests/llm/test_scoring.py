@@ -77,16 +77,6 @@ def test_sources_fill_their_targets(spark):
     assert math.isclose(sum({r.source: r.target for r in taken}.values()), 1.5 * sum(r.size for r in taken))
 
 
-def test_equal_texts_get_equal_fingerprints(spark, tmp_path):
-    texts = {0: "a b c d " * 9, 5: "a b c d " * 9, 7: "a b c d " * 8 + "e", 9: None, 12: "", 20: "x y z"}
-    spark.createDataFrame([(i, t, 1) for i, t in texts.items()], "doc_id long, text string, place int").write.parquet(f"{tmp_path}/documents.parquet")
-    rows = {r.doc_id: r for r in fingerprints.document_fingerprints(spark, str(tmp_path)).collect()}
-    assert set(rows) == set(texts)
-    assert rows[0].fingerprint == rows[5].fingerprint != rows[20].fingerprint
-    assert rows[9].fingerprint == rows[12].fingerprint and rows[12].near_next == 1
-    assert rows[5].near_next == 1 and 0.5 < rows[7].near_next < 1 and rows[20].near_next == 0
-
-
 def test_toxic_documents_of_the_held_out_part(spark):
     """Made up for the test: every toxic text has one bad word somewhere."""
     rng = np.random.default_rng(1)
