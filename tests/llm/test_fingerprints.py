@@ -17,12 +17,12 @@ def similarity(a, b):
 
 
 def test_equal_places_follow_the_similarity(spark):
-    """Made up for the test: pairs of texts that share more and more words, some of them repeated."""
+    """Made up for the test: pairs of texts that share more and more words, some of them repeated; no two pairs have words in common."""
     draw = np.random.default_rng(4)
     rows = []
     for i in range(800):
-        words = [f"w{k}" for k in draw.integers(0, 60, 80)]
-        other = [w if draw.random() < i / 800 else f"v{draw.integers(0, 60)}" for w in words]
+        words = [f"w{i}-{k}" for k in draw.integers(0, 60, 80)]
+        other = [w if draw.random() < i / 800 else f"v{i}-{draw.integers(0, 60)}" for w in words]
         rows.append((i, " ".join(words), " ".join(other)))
     table = spark.createDataFrame(rows, "row long, one string, two string")
     found = fingerprints.fingerprint_places(table, ["row"], {"one": "a", "two": "b"})
