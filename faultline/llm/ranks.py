@@ -52,12 +52,14 @@ def with_next(rows: DataFrame, column: str, name: str) -> DataFrame:
     """``rows`` with ``name``: the ``column`` of the row with the next ``index``; after the last comes the first.
 
     ``index`` counts from 0 without gaps. Rows are dealt by ``slice``, ``SLICE_ROWS``
-    neighbours each, and every slice also gets the first row of the one after it.
+    neighbours each. The first row of a slice also goes to the end of the one before it, so
+    all that is needed moves once.
     """
-    last = rows.agg(F.max("index")).first()[0] or 0
-    slices = last // SLICE_ROWS + 1
-    rows = rows.withColumn("slice", F.floor(F.col("index") / SLICE_ROWS))
-    heads = rows.where(F.col("index") % SLICE_ROWS == 0)
-    heads = heads.select(F.pmod(F.col("slice") - 1, F.lit(slices)).alias("slice"), F.col(column).alias("_after"))
-    inside = rows.withColumn("_inner", F.lead(column).over(Window.partitionBy("slice").orderBy("index")))
-    return inside.join(heads, "slice").withColumn(name, F.coalesce("_inner", "_after")).drop("_inner", "_after")
+    slices = (rows.agg(F.max("index")).first()[0] or 0) // SLICE_ROWS + 1
+    own = F.floor(F.col("index") / SLICE_ROWS)
+    before = F.pmod(own - 1, F.lit(slices))
+    where = [F.struct(own.alias("slice"), F.lit(False).alias("_guest")), F.struct(before.alias("slice"), F.lit(True).alias("_guest"))]
+    where = F.when(F.col("index") % SLICE_ROWS == 0, F.array(*where)).otherwise(F.array(where[0]))
+    dealt = rows.select("*", F.inline(where))
+    after = F.lead(column).over(Window.partitionBy("slice").orderBy("_guest", "index"))
+    return dealt.withColumn(name, after).where("NOT _guest").drop("_guest")
