@@ -8,9 +8,11 @@ is persisted (memory and disk) for the fit and released after it.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -92,6 +94,32 @@ def describe_trees(spark: SparkSession, model: RandomForestRegressionModel) -> D
     return spark.createDataFrame(rows, "tree int, depth int, nodes int, weight double")
 
 
+def leaf_credits(spark: SparkSession, path: str, n_features: int) -> tuple[float, np.ndarray]:
+    """What each feature adds on the way to every leaf of the forest saved at ``path``.
+
+    Returns the mean value of the roots, and credits by tree, leaf and feature: a split
+    credits its feature with the value of the node below less that of the node above. Leaves
+    are numbered from the left, as the model numbers them. Reads only the trees' nodes.
+    """
+    trees = defaultdict(dict)
+    for node in spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").collect():
+        trees[node.treeID][node.id] = node
+    credits = np.zeros((len(trees), max(len(nodes) for nodes in trees.values()), n_features))
+    for tree, nodes in trees.items():
+        leaf, open_nodes = 0, [(nodes[0], np.zeros(n_features))]
+        while open_nodes:
+            node, way = open_nodes.pop()
+            if node.leftChild < 0:
+                credits[tree, leaf] = way
+                leaf += 1
+                continue
+            for child in (nodes[node.rightChild], nodes[node.leftChild]):
+                further = way.copy()
+                further[node.split.featureIndex] += child.prediction - node.prediction
+                open_nodes.append((child, further))
+    return float(np.mean([nodes[0].prediction for nodes in trees.values()])), credits
+
+
 def staged_pipeline(feature_cols: Sequence[str], settings: ForestSettings = DEFAULT, label_col: str = "label") -> Pipeline:
     """Assembly of separate feature columns and the forest, fitted as one model."""
     assembler = VectorAssembler(inputCols=list(feature_cols), outputCol="mlvec", handleInvalid="error")

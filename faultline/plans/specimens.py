@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.operators import clean, features, index, metrics, split, standardize
+from faultline.functions.hashing import unit_draw
+from faultline.operators import clean, discriminant, features, index, metrics, split, standardize
+from faultline.session import ship_package
 from faultline.sources.tables import read_table
 
 TABLE = "specimens"
@@ -20,6 +22,9 @@ LABEL = "species"
 # The four measurements, in vector order.
 MEASUREMENTS = ("sepal_length", "sepal_width", "petal_length", "petal_width")
 SPLIT_SEED = 6
+FOLDS, FOLD_SEED = 5, 7
+# Measurements are rounded to this many cm.
+RESOLUTION = 0.1
 
 
 def specimens(spark: SparkSession, root: str) -> DataFrame:
@@ -109,3 +114,20 @@ def species_confusion(df: DataFrame, scores: Column) -> tuple[DataFrame, list[st
 def majority_specimens(spark: SparkSession, root: str) -> DataFrame:
     ex = standardized_specimens(specimens(spark, root))
     return metrics.majority_accuracy(ex, F.col(LABEL), F.col("class"), F.col("part"), "specimens")
+
+
+def doubtful_labels(df: DataFrame) -> DataFrame:
+    """Specimens whose measurements speak for another species than the recorded one.
+
+    A model of the other folds judges each specimen, so its own label has no say.
+    """
+    ship_package(df.sparkSession)
+    fold = F.floor(unit_draw(FOLD_SEED, F.col(KEY)) * FOLDS).cast("int")
+    rows = df.where(clean.all_good(MEASUREMENTS)).select(KEY, LABEL, fold.alias("fold"), *MEASUREMENTS)
+    models = discriminant.fit_without_fold(rows, LABEL, MEASUREMENTS, RESOLUTION)
+    return discriminant.contradicted(rows, models, KEY, LABEL, MEASUREMENTS)
+
+
+def specimen_label_review(spark: SparkSession, root: str) -> DataFrame:
+    """Specimens to check again in the lab, with the species that their measurements suggest."""
+    return doubtful_labels(specimens(spark, root))
