@@ -33,8 +33,11 @@ PRIOR = 10.0
 PRIOR_IN_TEXT = 20.0
 #: Least mean log ratio of an n-gram at which a document counts as near the target.
 NEAR = -0.08
-#: Log weights are this many times the mean log ratio; larger values leave less to chance.
-SHARPNESS = 300.0
+#: Log weights are this many times the mean log ratio. Documents within a few hundredths of
+#: the border are left to chance, those farther away hardly.
+SHARPNESS = 60.0
+#: Documents are ranked in slices of this width of the log weight.
+SLICE_WIDTH = 0.001
 
 _KIND = bytes(0 if b in text_blocks.WHITE else 1 if b >= 128 or chr(b).isalnum() else 2 for b in range(256))
 _REPEAT = np.uint64(0x5851F42D4C957F2D)
@@ -82,14 +85,26 @@ def _score(ratio: np.ndarray):
     return run
 
 
+def draw(scored: DataFrame, seed: int) -> DataFrame:
+    """Saved ``scored`` with ``weight``, the noisy log weight, and ``selected`` for the largest ones.
+
+    Takes ``doc_id`` and ``nearness``, and selects as many rows as have a ``nearness`` of ``NEAR`` or more.
+    """
+    noise = -F.log(-F.log(F.greatest(seeded_draw(seed, "doc_id"), F.lit(1e-300))))
+    scored = saved(scored.withColumns({"weight": F.col("nearness") * SHARPNESS + noise, "_all": F.lit(0)}), "importance")
+    wanted = scored.groupBy("_all").agg(F.count_if(F.col("nearness") >= NEAR).alias("_wanted"))
+    ranked = running_total(scored, ["_all"], -F.col("weight"), ["doc_id"], F.lit(1), "_rank", SLICE_WIDTH).join(wanted, "_all")
+    return ranked.withColumn("selected", F.col("_rank") <= F.col("_wanted")).drop("_all", "_rank", "_wanted")
+
+
 def resample(docs: DataFrame, target: DataFrame, seed: int = 13) -> DataFrame:
     """``(doc_id, n_ngrams, log_ratio, nearness, weight, selected)`` for every row of ``docs``.
 
     ``target`` lists the ``doc_id`` of known good documents. ``log_ratio`` is the log
     probability of the text under the target model less that under the corpus model,
     ``nearness`` its mean over n-grams, and ``weight`` the noisy log weight that decides.
-    A NULL or empty text has ratio 0 and is selected, as is every text when no target is
-    known. Other columns are ignored; rows that repeat an id are sampled alike.
+    A NULL or empty text has ratio 0. So has every text when no target is known, and then all
+    are selected. Other columns are ignored; rows that repeat an id are sampled alike.
     """
     ship_package(docs.sparkSession)
     docs = docs.select("doc_id", "text")
@@ -103,13 +118,7 @@ def resample(docs: DataFrame, target: DataFrame, seed: int = 13) -> DataFrame:
     ratio = np.log((table[1] + PRIOR) / (table[0] * share + PRIOR))
 
     scored = docs.mapInArrow(_score(ratio), "doc_id long, n_ngrams long, log_ratio double, nearness double")
-    noise = -F.log(-F.log(F.greatest(seeded_draw(seed, "doc_id"), F.lit(1e-300))))
-    scored = saved(scored.withColumns({"weight": F.col("nearness") * SHARPNESS + noise, "_all": F.lit(0)}), "importance")
-    wanted = scored.groupBy("_all").agg(F.count_if(F.col("nearness") >= NEAR).alias("_wanted"))
-    # A falling order from 0 to 1, steepest where most weights are.
-    falling = 1 / (1 + F.exp(F.greatest(F.least(F.col("weight") / 20, F.lit(500.0)), F.lit(-500.0))))
-    ranked = running_total(scored, ["_all"], falling, ["weight", "doc_id"], F.lit(1), "_rank").join(wanted, "_all")
-    return ranked.select("doc_id", "n_ngrams", "log_ratio", "nearness", "weight", (F.col("_rank") <= F.col("_wanted")).alias("selected"))
+    return draw(scored, seed).select("doc_id", "n_ngrams", "log_ratio", "nearness", "weight", "selected")
 
 
 def selected_documents(docs: DataFrame, target: DataFrame) -> DataFrame:

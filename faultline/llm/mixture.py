@@ -67,7 +67,7 @@ def mix(docs: DataFrame, seed: int = 11) -> DataFrame:
     nothing. Seed, ids and sizes decide the result; rows that repeat an id are drawn alike,
     one after the other.
     """
-    docs = docs.select("doc_id", "source", "size", F.length(F.bin("size")).alias("level"))
+    docs = docs.select("doc_id", "source", "size", F.when(F.col("size") > 0, F.length(F.bin("size"))).otherwise(0).alias("level"))
     docs = docs.withColumn("source_key", F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("")))
     targets = source_targets(docs).withColumn("source_key", F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))).drop("source")
     # Expected copies grow with the number of binary digits of the size, and documents of one level get the same.
@@ -94,9 +94,9 @@ def mix(docs: DataFrame, seed: int = 11) -> DataFrame:
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """``docs`` with every row as often as the mix takes it; same columns."""
     sizes = saved(docs.select("doc_id", F.col("source").cast("string").alias("source"), F.size(word_list(F.col("text"))).cast("long").alias("size")), "mixture")
-    copies = mix(sizes).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
-    mixed = docs.join(copies.where("_copies > 0"), F.col("doc_id").eqNullSafe(F.col("_id")))
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+    copies = mix(sizes).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
+    mixed = docs.select(F.struct("*").alias("row")).join(copies, F.col("row.doc_id").eqNullSafe(F.col("doc_id")))
+    return mixed.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def document_mixture(spark: SparkSession, root: str) -> DataFrame:

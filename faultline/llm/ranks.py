@@ -13,15 +13,16 @@ SLICES = 4096
 SLICE_ROWS = 200
 
 
-def running_total(rows: DataFrame, group: list[str], order: Column, ties: list[str], size: Column, name: str) -> DataFrame:
+def running_total(rows: DataFrame, group: list[str], order: Column, ties: list[str], size: Column, name: str, width: float = 1 / SLICES) -> DataFrame:
     """``rows`` with ``name``: the sum of ``size`` over the group's rows up to and including this one.
 
-    ``order`` is a number from 0 up to 1 that spreads a group's rows about evenly, such as
-    a hash; ``ties`` make the order complete. A group is cut into slices of equal width of
-    ``order``. Their sums give where each slice begins, and only the rows of a slice are sorted.
+    ``order`` is a number and ``ties`` make the order complete. A group is cut into slices
+    of equal ``width`` of ``order``. Their sums give where each slice begins, and only the
+    rows of a slice are sorted. The default width suits numbers that spread a group's rows
+    about evenly from 0 to 1, such as a hash.
     """
     rows = rows.withColumns({"_order": order, "_size": size})
-    rows = rows.withColumn("_slice", F.least(F.floor(F.col("_order") * SLICES), F.lit(SLICES - 1)).cast("int"))
+    rows = rows.withColumn("_slice", F.floor(F.col("_order") / width))
     sums = rows.groupBy(*group, "_slice").agg(F.sum("_size").alias("_sum"))
     before = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     sums = sums.select(*group, "_slice", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_before"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from faultline.llm.components import saved
 from faultline.llm.ranks import running_total, seeded_draw
+from faultline.operators.clean import quoted
 from faultline.sources.tables import read_table
 
 SHARDS = 16
@@ -24,19 +25,23 @@ def interleave(rows: DataFrame, shards: int, stratum: str = "source", key: str =
 
     The seed and the keys decide the result, not how the rows are partitioned. NULL is a
     stratum of its own. Rows that repeat a key are separate rows and get separate slots.
+    Columns of ``rows`` that are called ``shard`` or ``slot`` are replaced.
     """
     stratum_of = F.coalesce(F.concat(F.lit("="), F.col(stratum).cast("string")), F.lit(""))
-    rows = rows.withColumns({"_stratum": stratum_of, "_draw": seeded_draw(seed, key)})
-    ranked = running_total(rows, ["_stratum"], F.col("_draw"), [key], F.lit(1), "_rank")
-    sizes = rows.groupBy("_stratum").agg(F.count("*").alias("_rows"))
-    ranked = ranked.join(sizes, "_stratum").withColumn("_place", (F.col("_rank") - 0.5) / F.col("_rows"))
+    kept = [c for c in rows.columns if c.lower() not in ("shard", "slot")]
+    # The rows travel as one column, so that their names can't clash with those used here.
+    whole = F.struct(*(quoted(c) for c in kept)).alias("row")
+    rows = rows.select(whole, F.col(key).alias("key"), stratum_of.alias("stratum"), seeded_draw(seed, key).alias("draw"))
+    ranked = running_total(rows, ["stratum"], F.col("draw"), ["key"], F.lit(1), "rank")
+    sizes = rows.groupBy("stratum").agg(F.count("*").alias("rows"))
+    ranked = ranked.join(sizes, "stratum").withColumn("place", (F.col("rank") - 0.5) / F.col("rows"))
     # The places are counted and used again, so repeated keys must keep the rank they got.
-    ranked = saved(ranked.withColumn("_all", F.lit(0)), "sharding")
-    total = ranked.groupBy("_all").agg(F.count("*").alias("_total"))
-    placed = running_total(ranked, ["_all"], F.col("_place"), ["_draw", "_stratum", key, "_rank"], F.lit(1), "_at").join(total, "_all")
-    placed = placed.withColumn("shard", F.expr(f"cast((_at - 1) * {shards} div _total as int)"))
-    first = F.expr(f"(shard * _total + {shards - 1}) div {shards}")
-    return placed.withColumn("slot", F.col("_at") - 1 - first).select(*(c for c in rows.columns if c[0] != "_"), "shard", "slot")
+    ranked = saved(ranked.withColumn("all", F.lit(0)), "sharding")
+    total = ranked.groupBy("all").agg(F.count("*").alias("total"))
+    placed = running_total(ranked, ["all"], F.col("place"), ["draw", "stratum", "key", "rank"], F.lit(1), "at").join(total, "all")
+    placed = placed.withColumn("shard", F.expr(f"cast((at - 1) * {shards} div total as int)"))
+    first = F.expr(f"(shard * total + {shards - 1}) div {shards}")
+    return placed.withColumn("slot", F.col("at") - 1 - first).select("row.*", "shard", "slot")
 
 
 def write_shards(rows: DataFrame, path: str, shards: int = SHARDS) -> None:

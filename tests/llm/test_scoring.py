@@ -62,6 +62,38 @@ def test_shards_match_the_mixture(spark):
     assert {r.doc_id: (r.shard, r.slot) for r in again} == {r.doc_id: (r.shard, r.slot) for r in dealt}
 
 
+def test_shards_keep_all_other_columns(spark, scratch):
+    rows = spark.range(40).selectExpr("id AS doc_id", "'a' AS source", "id AS _rank", "id AS row", "id AS `x.y`", "'old' AS Shard", "'old' AS slot", "id AS total")
+    dealt = sharding.interleave(rows, 4)
+    assert dealt.columns == ["doc_id", "source", "_rank", "row", "x.y", "total", "shard", "slot"]
+    assert all(r["doc_id"] == r["_rank"] == r["row"] == r["x.y"] == r["total"] for r in dealt.collect())
+    sharding.write_shards(rows, f"{scratch}/shards", 4)
+    assert spark.read.parquet(f"{scratch}/shards").groupBy("shard").count().where("count = 10").count() == 4
+
+
+def test_chance_follows_the_weights(spark):
+    """Made up for the test: 5,000 documents at each of four distances; the border lies between two of them."""
+    levels = [-0.11, -0.09, -0.07, -0.05]
+    scored = spark.range(20000).select(F.col("id").alias("doc_id"), F.get(F.array(*map(F.lit, levels)), (F.col("id") % 4).cast("int")).alias("nearness"))
+    found = {r["nearness"]: r["share"] for r in importance.draw(scored, 5).groupBy("nearness").agg(F.avg(F.col("selected").cast("int")).alias("share")).collect()}
+    weights = np.exp(importance.SHARPNESS * np.array(levels))
+    # A document is taken if its exponential waiting time ends before a common instant.
+    instants = np.geomspace(1e-3, 1e6, 200_000)
+    taken = sum(1 - np.exp(-instants * w) for w in weights)
+    expected = 1 - np.exp(-instants[np.searchsorted(taken, 2)] * weights)
+    assert math.isclose(sum(found.values()), 2)
+    assert np.allclose([found[n] for n in levels], expected, atol=0.03)
+
+
+def test_wordless_documents_are_taken_once(spark):
+    """Made up for the test: half the documents of a source have one word, the others none."""
+    rows = spark.range(400).selectExpr("id AS doc_id", "if(id < 200, 'a', 'b') AS source", "id % 2 AS size")
+    assert {r.copies for r in mixture.mix(rows).where("size = 0").collect()} == {1}
+    docs = rows.selectExpr("doc_id", "source", "if(size = 1, 'word', ' ') AS text", "1 AS copies", "2 AS _id", "3 AS row")
+    mixed = mixture.mixed_documents(docs)
+    assert mixed.columns == docs.columns and mixed.where("text = ' '").count() == 200
+
+
 def test_sources_fill_their_targets(spark):
     rows = spark.range(3000).select(
         F.col("id").alias("doc_id"),
