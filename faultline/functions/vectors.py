@@ -3,10 +3,11 @@
 Dense text is ``[v0,v1,...]``; sparse text is ``(n,[i1,i2,...],[v1,v2,...])``
 with 0-based indices. Parsing is built-in string and array expressions
 (regular expressions, ``split``, ``transform``), so it runs in the JVM.
-Rendering needs the shortest digits that read back to the same double, which
-the JVM's own double-to-text conversion does not always give on Java 17
-(2.0E23 prints as 1.9999999999999998E23); it is done by an Arrow-batched
-pandas UDF around Python's shortest round-trip ``repr``.
+Rendering needs the shortest digits that read back to the same double. The
+JVM's text has them whenever it holds at most 15 digits, because no two such
+numbers share a double. For longer ones Java 17 may print too many
+(2.0E23 as 1.9999999999999998E23), so only vectors with such a value pass
+through an Arrow-batched pandas UDF around Python's shortest ``repr``.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ from faultline.functions.numbers import DECIMAL_TEXT
 NUMBER = r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?"
 DENSE_TEXT = rf"^\[{NUMBER}(,{NUMBER})*\]$"
 SPARSE_TEXT = rf"^\((\d+),\[(\d+(,\d+)*)?\],\[({NUMBER}(,{NUMBER})*)?\]\)$"
+#: Text of a double that is no longer than this has at most 15 digits.
+SHORT_TEXT = 16
+SMALLEST_NORMAL = 2.2250738585072014e-308
 SPARSE_PARTS = r"^\((\d+),\[([^\]]*)\],\[([^\]]*)\]\)$"
 
 
@@ -57,16 +61,21 @@ def format_double(x: float | None) -> str:
     return f"{neg}{ds[0]}.{frac}E{sci}"
 
 
-def _render(values) -> str | None:
-    if values is None:
-        return None
-    return "[" + ",".join(format_double(None if v is None else float(v)) for v in values) + "]"
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def _long_texts(vectors: pd.Series) -> pd.Series:
+    return vectors.map(lambda values: None if values is None else [format_double(x) for x in values])
 
 
-@F.pandas_udf(T.StringType())
-def render_vector(vectors: pd.Series) -> pd.Series:
+def _may_be_too_long(x: Column) -> Column:
+    return (F.length(x.cast("string")) > SHORT_TEXT) | ((F.abs(x) < SMALLEST_NORMAL) & (x != 0))
+
+
+def render_vector(vector: Column) -> Column:
     """``[v0,...]`` text of an ``array<double>`` column (NULL array gives NULL)."""
-    return vectors.map(_render)
+    long = _long_texts(F.when(F.exists(vector, _may_be_too_long), vector))
+    texts = F.coalesce(long, F.transform(vector, lambda x: x.cast("string")))
+    known = F.zip_with(texts, vector, lambda text, x: F.when(x.isNotNull(), text))
+    return F.concat(F.lit("["), F.array_join(known, ",", "null"), F.lit("]"))
 
 
 def render_scalar(x: Column) -> Column:

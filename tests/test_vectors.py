@@ -71,3 +71,16 @@ def test_render_then_parse_round_trips(spark):
     for r in out.collect():
         assert r.back == r.v, r.t
         assert r.t == "[" + ",".join(V.format_double(x) for x in r.v) + "]"
+
+
+def test_short_numbers_have_the_shortest_digits(spark):
+    """Made up for the test: numbers of 1 to 17 digits and every size, with missing values between them."""
+    rng = random.Random(7)
+    values = [float(f"{rng.choice(['', '-'])}{rng.randrange(10**rng.randint(1, 17))}e{rng.randint(-30, 12)}") for _ in range(6000)]
+    values += [float(f"{m}e{e}") for m in range(1, 10) for e in range(-320, 308, 3)]
+    values += [float("nan"), float("inf"), float("-inf"), 0.0, -0.0]
+    rows = [(i, [values[i], None]) for i in range(len(values))] + [(-1, None), (-2, [])]
+    out = spark.createDataFrame(rows, "i int, v array<double>").select("i", V.render_vector(F.col("v")).alias("t"))
+    got = {r.i: r.t for r in out.collect()}
+    assert (got[-1], got[-2]) == (None, "[]")
+    assert [got[i] for i in range(len(values))] == [f"[{V.format_double(x)},null]" for x in values]
