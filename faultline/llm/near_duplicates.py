@@ -5,9 +5,11 @@
 2. Classes that share a band are candidates. Bands that gather the same classes are
    compared once. With 24 bands of 4 places, a pair at similarity 0.8 is missed with
    probability 3e-6, at 0.85 with 2e-8.
-3. The candidates of a band are compared on their full sets, in blocks of bounded size:
-   a large band is cut into parts, and every pair of parts is its own group of rows. A
-   group returns a spanning forest of its links, never all its pairs.
+3. The candidates of a band are compared on their full sets, in cells of bounded size. A
+   large band is cut into parts; each part is a cell, together with a few texts that all
+   parts share. Near copies of one text are linked by then. Only texts outside the band's
+   largest group so far go on to meet all other parts, so no link between groups is lost.
+   A cell returns a spanning forest of its links, never all its pairs.
 4. Links are joined into components; the least id of a component stays.
 """
 
@@ -17,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.llm import superminhash, text_blocks
@@ -27,9 +29,11 @@ from faultline.sources.tables import read_table
 
 PLACES = 96
 BAND_ROWS = 4
-#: A group of candidates compared at once holds about so many texts and shingles, twice over.
+#: A part of the candidates of a band holds about so many texts and shingles; a cell holds two parts at most.
 PART_TEXTS = 1000
 PART_SHINGLES = 1 << 20
+#: About so many texts of a large band stand in all its parts.
+SHARED_TEXTS = 8
 
 
 def _sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -58,34 +62,29 @@ def _sketch(size: int):
 
 
 def _deal(size: int):
-    """Each text's full set, once for every group of candidates it is compared in."""
+    """Each text's full set, once for every cell that it is compared in."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks.small_blocks(batches):
             items, begin = _sets(block.column("text"), size)
-            ids = block.column("doc_id").to_pylist()
-            rows = []
-            for i, groups in enumerate(block.column("groups").to_pylist()):
+            rows, held = [], 0
+            for i, (doc_id, groups) in enumerate(zip(*(block.column(c).to_pylist() for c in ("doc_id", "groups")), strict=True)):
                 own = items[begin[i] : begin[i + 1]].tobytes()
-                for g in groups:
-                    parts, mine = g["parts"], hash_part(ids[i], g["parts"])
-                    rows += [(g["band"], min(mine, k) * parts + max(mine, k), ids[i], own) for k in range(parts)]
-                    if sum(len(r[3]) for r in rows[-parts:]) + len(rows) * 64 > text_blocks.BLOCK_BYTES:
+                for band, cell in ((g["band"], cell) for g in groups for cell in g["cells"]):
+                    rows.append((band, cell, doc_id, own))
+                    held += len(own) + 64
+                    if held > text_blocks.BLOCK_BYTES:
                         yield _dealt(rows)
-                        rows = []
+                        rows, held = [], 0
             yield _dealt(rows)
 
     return run
 
 
-def hash_part(doc_id: int, parts: int) -> int:
-    return int(text_blocks.mix(np.array([doc_id], np.int64).view(np.uint64))[0] % np.uint64(parts))
-
-
 def _dealt(rows: list[tuple]) -> pa.RecordBatch:
     columns = list(zip(*rows, strict=True)) or [[], [], [], []]
     kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["band", "part", "doc_id", "items"])
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["band", "cell", "doc_id", "items"])
 
 
 def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -137,10 +136,10 @@ def _compare(percent: int):
         key, group = None, []
         for batch in batches:
             found = []
-            for band, part, doc_id, items in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if (band, part) != key:
+            for band, cell, doc_id, items in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if (band, cell) != key:
                     found += links(group)
-                    key, group = (band, part), []
+                    key, group = (band, cell), []
                 group.append((doc_id, items))
             yield _pairs(found)
         yield _pairs(list(links(group)))
@@ -153,6 +152,50 @@ def _pairs(found: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(flat[:, 0]), pa.array(flat[:, 1])], ["a", "b"])
 
 
+def _links(docs: DataFrame, placed: DataFrame, percent: int, size: int) -> DataFrame:
+    """Links ``(a, b)`` between the texts that share a cell; ``placed`` has ``doc_id``, ``band`` and its ``cells`` there."""
+    return (
+        docs.join(placed.groupBy("doc_id").agg(F.collect_list(F.struct("band", "cells")).alias("groups")), "doc_id")
+        .mapInArrow(_deal(size), "band long, cell long, doc_id long, items binary")
+        .repartition("band", "cell")
+        .sortWithinPartitions("band", "cell")
+        .mapInArrow(_compare(percent), "a long, b long")
+    )
+
+
+def _parts(texts: str, items: str) -> Column:
+    return F.expr(f"cast(greatest(ceil({texts} / {PART_TEXTS}), ceil({items} / {PART_SHINGLES})) as int)")
+
+
+def _first_cells(members: DataFrame) -> DataFrame:
+    """Every text in its own part of a band, and about ``SHARED_TEXTS`` texts of a large band in all parts."""
+    shared = F.expr(f"pmod(xxhash64(doc_id, 1), greatest(texts div {SHARED_TEXTS}, 1)) = 0")
+    own = F.array(F.expr("pmod(xxhash64(doc_id), parts)"))
+    every = F.expr("sequence(0L, parts - 1L)")
+    return members.select("doc_id", "band", F.when((F.col("parts") > 1) & shared, every).otherwise(own).alias("cells"))
+
+
+def _cells_of_the_rest(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Cells that bring every text outside a large band's largest group together with all texts of the band."""
+    known = members.where("parts > 1").join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    known = known.withColumn("root", F.coalesce("root", "doc_id"))
+    sizes = known.groupBy("band", "root").agg(F.count("*").alias("texts"), F.sum("n").alias("items"))
+    bands = (
+        sizes.groupBy("band")
+        .agg(F.max(F.struct("texts", "items", "root")).alias("main"), F.sum("texts").alias("texts"), F.sum("items").alias("items"))
+        .where("texts > main.texts")
+        .select("band", F.col("main.root").alias("main"), _parts("(texts - main.texts)", "(items - main.items)").alias("others"))
+    )
+    own = known.drop("texts").join(bands, "band").withColumn("own", F.expr("pmod(xxhash64(doc_id), if(root = main, parts, others))"))
+    of_main = F.expr("transform(sequence(0L, others - 1L), other -> own * others + other)")
+    of_rest = F.expr(
+        "concat(transform(sequence(0L, parts - 1L), part -> part * others + own),"
+        " transform(filter(sequence(0L, others - 1L), other -> other != own),"
+        " other -> (parts + least(own, other)) * others + greatest(own, other)))"
+    )
+    return own.select("doc_id", "band", F.when(F.col("root") == F.col("main"), of_main).otherwise(of_rest).alias("cells"))
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:
     """Groups documents whose sets of ``size``-word shingles overlap by ``percent`` percent or more.
 
@@ -173,29 +216,25 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFr
         .groupBy(*same)
         .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
     )
-    members = classes.select("first_id", "n", F.explode("bands").alias("band"))
+    members = classes.select(F.col("first_id").alias("doc_id"), "n", F.explode("bands").alias("band"))
     groups = (
         members.groupBy("band")
         .agg(
             F.count("*").alias("texts"),
             F.sum("n").alias("items"),
-            F.min("first_id").alias("low"),
-            F.expr("bit_xor(xxhash64(first_id))").alias("all_ids"),
+            F.min("doc_id").alias("low"),
+            F.expr("bit_xor(xxhash64(doc_id))").alias("all_ids"),
         )
         .where("texts > 1")
         .groupBy("texts", "items", "low", "all_ids")  # bands that gather the same texts
         .agg(F.min("band").alias("band"))
-        .select("band", F.expr(f"cast(greatest(ceil(texts / {PART_TEXTS}), ceil(items / {PART_SHINGLES})) as int)").alias("parts"))
-    )
-    wanted = members.join(groups, "band").groupBy(F.col("first_id").alias("doc_id")).agg(F.collect_list(F.struct("band", "parts")).alias("groups"))
-    links = (
-        docs.join(wanted, "doc_id")
-        .mapInArrow(_deal(size), "band long, part long, doc_id long, items binary")
-        .repartition("band", "part")
-        .sortWithinPartitions("band", "part")
-        .mapInArrow(_compare(percent), "a long, b long")
+        .select("band", "texts", _parts("texts", "items").alias("parts"))
     )
-    roots = components(links)
+    members = saved(members.join(groups, "band"), "candidates")
+    roots = components(_links(docs, _first_cells(members), percent, size))
+    if not members.where("parts > 1").isEmpty():
+        rest = _links(docs, _cells_of_the_rest(members, roots), percent, size)
+        roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(rest))
     named = classes.select(*same, "first_id").join(roots.withColumnRenamed("node", "first_id"), "first_id", "left")
     named = named.select(*same, F.coalesce("root", "first_id").alias("root"))
     found = sketches.select("doc_id", "n_shingles", *same).join(named, same, "left")

@@ -72,6 +72,28 @@ def test_large_groups_are_compared_in_parts(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in rows} == {i: root for i, (_, root) in all_pairs(texts, 85).items()}
 
 
+def test_work_grows_with_a_large_group(spark, monkeypatch):
+    """Made up for the test: 600 different near copies of one text, and a chain to it that only its last copy is part of."""
+    rng = random.Random(8)
+    words = [f"w{k}" for k in range(300)]
+    texts = {}
+    for i in range(600):
+        copy = list(words)
+        copy[rng.randrange(300)] = f"e{i}"
+        texts[i + 10] = " ".join(copy)
+    for k in range(1, 9):  # about 16 shingles of 296 differ from one link of the chain to the next
+        texts[2000 - k] = " ".join(f"c{j}" if j < 12 * k else w for j, w in enumerate(words))
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    monkeypatch.setattr(near_duplicates, "PART_TEXTS", 20)
+    members = docs.selectExpr("doc_id", "0L AS band", "300L AS n", "608L AS texts", "31 AS parts")
+    first = near_duplicates._first_cells(members).selectExpr("sum(size(cells))").first()[0]
+    roots = docs.where("doc_id BETWEEN 11 AND 1980").selectExpr("doc_id AS node", "10L AS root")
+    rest = near_duplicates._cells_of_the_rest(members, roots).selectExpr("sum(size(cells))").first()[0]
+    assert first < 2 * 608 + 31 * 16 and rest <= 600 + 8 * 31
+    rows = near_duplicates.near_duplicates(docs, 85).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: root for i, (_, root) in all_pairs(texts, 85).items()} == dict.fromkeys(texts, 10)
+
+
 def test_empty_table(spark):
     assert near_duplicates.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
