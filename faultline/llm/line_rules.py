@@ -147,17 +147,17 @@ def without_rejected(docs: DataFrame) -> DataFrame:
 
     Rows that share an id stay or go together.
     """
-    found = verdicts(docs).groupBy(F.col("doc_id").alias("_id")).agg(
-        F.min("kept").alias("_kept"), F.flatten(F.collect_set("removed")).alias("_removed")
-    )
+    found = verdicts(docs).groupBy("doc_id").agg(F.min("kept").alias("kept"), F.flatten(F.collect_set("removed")).alias("removed"))
+    # A document stays in one column, so that no name of its own can clash.
+    kept = docs.select(F.struct("*").alias("row")).join(found.where("kept"), F.col("row.doc_id").eqNullSafe(F.col("doc_id")))
     rest = F.array_join(
-        F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("_removed", F.xxhash64(F.trim(_normal(line))))), "\n"
+        F.filter(F.split("row.text", "\n"), lambda line: ~F.array_contains("removed", F.xxhash64(F.trim(_normal(line))))), "\n"
     )
-    kept = docs.join(found.where("_kept"), F.col("doc_id").eqNullSafe(F.col("_id")))
-    kept = kept.withColumn("text", F.when(F.size("_removed") == 0, F.col("text")).otherwise(rest))
-    if "n_chars" in docs.columns:
-        kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return kept.select(*docs.columns)
+    kept = kept.select("row", F.when(F.size("removed") == 0, F.col("row.text")).otherwise(rest).alias("text"))
+    columns = {name: F.col("row")[name] for name in docs.columns} | {"text": F.col("text")}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return kept.select(*(column.alias(name) for name, column in columns.items()))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -154,8 +154,9 @@ def _pairs(found: list[tuple[int, int]]) -> pa.RecordBatch:
 
 def _links(docs: DataFrame, placed: DataFrame, percent: int, size: int) -> DataFrame:
     """Links ``(a, b)`` between the texts that share a cell; ``placed`` has ``doc_id``, ``band`` and its ``cells`` there."""
+    groups = placed.groupBy("doc_id").agg(F.collect_list(F.struct("band", "cells")).alias("groups"))
     return (
-        docs.join(placed.groupBy("doc_id").agg(F.collect_list(F.struct("band", "cells")).alias("groups")), "doc_id")
+        docs.join(groups.hint("merge"), "doc_id")  # grows with the corpus, so it is never broadcast
         .mapInArrow(_deal(size), "band long, cell long, doc_id long, items binary")
         .repartition("band", "cell")
         .sortWithinPartitions("band", "cell")
