@@ -86,7 +86,8 @@ def fingerprint_places(texts: DataFrame, keys: list[str], columns: dict[str, str
     sampled = _samples(runs.selectExpr(*keys, "word", *weights), keys, len(columns))
 
     def parts(version: int) -> Column:
-        part = F.array(*(F.col(f"p{k}_{version}").bitwiseAND(F.lit(0xFFFFFFFF)) for k in range(GROUP)))
+        # The lower half as a signed number of 32 bits, which takes half the room.
+        part = F.array(*(F.shiftright(F.shiftleft(f"p{k}_{version}", 32), 32).cast("int") for k in range(GROUP)))
         return F.array_sort(F.collect_list(F.struct("group", part.alias("places"))))
 
     return sampled.groupBy(*keys).agg(
@@ -102,7 +103,7 @@ def fingerprints(docs: DataFrame) -> DataFrame:
 
 def as_text(places: Column) -> Column:
     """A fingerprint as hexadecimal text, eight digits for each place."""
-    return F.lower(F.array_join(F.transform(places, lambda p: F.lpad(F.hex(p), 8, "0")), ""))
+    return F.lower(F.array_join(F.transform(places, lambda p: F.lpad(F.hex(p.cast("long").bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0")), ""))
 
 
 def likeness(a: Column, b: Column) -> Column:
