@@ -38,13 +38,14 @@ CLASSES = 64
 WIDTH = 16
 WINDOW = 32
 CONTEXT = 8
+#: The training texts are dealt to so many rounds; the replicas are averaged after each.
 ROUNDS = 3
-#: The training texts are dealt to the rounds; where a round would get fewer ids than these, texts are in several rounds.
-LEAST_IDS = 2_000_000
 RATE = 0.01
 BATCH = 64
 #: A unit's own followers count in full from about so many occurrences on; before, the general frequencies help out.
-PRIOR = 50.0
+PRIOR = 200.0
+#: The same for an id's own followers, beside what the units say.
+PAIR_PRIOR = 10.0
 #: Words that each task looks up by itself for the base score; rarer ones are joined by Spark.
 FREQUENT_WORDS = 100_000
 #: The same for pairs of ids.
@@ -81,15 +82,15 @@ class Subwords:
         return np.concatenate([[self.end], ids[:-1]])
 
 
-def windows(begin: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def windows(begin: np.ndarray, context: int = CONTEXT) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where each window starts in the ids, its length, and how many of its ids only lend context."""
     length = np.diff(begin)
-    step = WINDOW - CONTEXT
-    count = np.maximum(1, -(-(length - CONTEXT) // step))
+    step = WINDOW - context
+    count = np.maximum(1, -(-(length - context) // step))
     owner = np.repeat(np.arange(len(length)), count)
     k = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
     start = begin[:-1][owner] + k * step
-    return start, np.minimum(WINDOW, begin[1:][owner] - start), np.where(k > 0, CONTEXT, 0)
+    return start, np.minimum(WINDOW, begin[1:][owner] - start), np.where(k > 0, context, 0)
 
 
 class Followers:
@@ -141,12 +142,13 @@ def first_parameters(seed: int = 5) -> dict[str, np.ndarray]:
 def attend(p: dict[str, np.ndarray], x: np.ndarray) -> tuple[np.ndarray, tuple]:
     """What each place of the windows ``x`` of units gathers from itself and the places before it."""
     e = p["embed"][x] + p["place"][: x.shape[1]]
-    looked, v = e @ p["look"], e @ p["value"]
+    rows = e.reshape(-1, WIDTH)
+    looked, v = (rows @ p["look"]).reshape(e.shape), (rows @ p["value"]).reshape(e.shape)
     a = looked @ e.transpose(0, 2, 1)
     a += _HIDDEN[: x.shape[1], : x.shape[1]]
     a -= a.max(axis=2, keepdims=True)
     np.exp(a, out=a)
-    a /= a.sum(axis=2, keepdims=True)
+    a /= (a @ np.ones(x.shape[1], a.dtype))[:, :, None]
     return np.tanh(e + a @ v), (e, looked, v, a)
 
 
@@ -163,21 +165,22 @@ def gradients(p: dict[str, np.ndarray], x: np.ndarray, odds: np.ndarray, y: np.n
     h, (e, looked, v, a) = attend(p, x)
     rows = h.reshape(-1, WIDTH)
     _, flat, total = class_shares(p, rows, odds.reshape(len(rows), -1))
-    flat /= total[:, None]
-    flat[np.arange(len(flat)), y.reshape(-1)] -= 1
-    flat *= (weight / max(weight.sum(), 1)).reshape(-1, 1)
-    g = {"out": rows.T @ flat, "bias": flat.sum(axis=0, keepdims=True)}
+    share = (weight / max(weight.sum(), 1)).reshape(-1)
+    flat *= (share / total)[:, None]
+    flat[np.arange(len(flat)), y.reshape(-1)] -= share
+    g = {"out": rows.T @ flat, "bias": np.ones((1, len(flat)), flat.dtype) @ flat}
     dh = (flat @ p["out"].T).reshape(h.shape) * (1 - h * h)
     da, dv = dh @ v.transpose(0, 2, 1), a.transpose(0, 2, 1) @ dh
-    ds = a * (da - (da * a).sum(axis=2, keepdims=True))
-    dlooked = ds @ e
+    da *= a
+    ds = da - a * (da @ np.ones(x.shape[1], da.dtype))[:, :, None]
+    dlooked, dv = (ds @ e).reshape(-1, WIDTH), dv.reshape(-1, WIDTH)
     inputs = e.reshape(-1, WIDTH)
-    g["look"], g["value"] = inputs.T @ dlooked.reshape(-1, WIDTH), inputs.T @ dv.reshape(-1, WIDTH)
-    de = dh + dlooked @ p["look"].T + ds.transpose(0, 2, 1) @ looked + dv @ p["value"].T
+    g["look"], g["value"] = inputs.T @ dlooked, inputs.T @ dv
+    de = dh + ds.transpose(0, 2, 1) @ looked + (dlooked @ p["look"].T + dv @ p["value"].T).reshape(h.shape)
     g["place"] = np.zeros_like(p["place"])
     g["place"][: x.shape[1]] = de.sum(axis=0)
-    g["embed"] = np.zeros_like(p["embed"])
-    np.add.at(g["embed"], x.reshape(-1), de.reshape(-1, WIDTH))
+    cell = x.reshape(-1, 1) * WIDTH + np.arange(WIDTH)
+    g["embed"] = np.bincount(cell.reshape(-1), de.reshape(-1), minlength=UNITS * WIDTH).reshape(UNITS, WIDTH).astype(de.dtype)
     return g
 
 
@@ -188,12 +191,15 @@ def _laid_out(count: int, start: np.ndarray, length: np.ndarray, fresh: np.ndarr
 
 
 def fit(p: dict[str, np.ndarray], followers: Followers, blocks: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[dict[str, np.ndarray], int]:
-    """Parameters after one pass over blocks of units before, units and text bounds, and the number of windows."""
+    """Parameters after one pass over blocks of units before, units and text bounds, and the number of windows.
+
+    The windows lie side by side here, so that every place teaches once.
+    """
     p = {n: a.copy() for n, a in p.items()}
     moments = {n: [np.zeros_like(a), np.zeros_like(a)] for n, a in p.items()}
     seen, steps = 0, 0
     for before, units, begin in blocks:
-        classes, parts = followers.of[units], windows(begin)
+        classes, parts = followers.of[units], windows(begin, 0)
         order = np.random.default_rng(len(units)).permutation(len(parts[0]))
         for at in range(0, len(order), BATCH):
             place, counted = _laid_out(len(units), *(part[order[at : at + BATCH]] for part in parts))
@@ -232,7 +238,7 @@ def left_to_pairs(followers: Followers, before: np.ndarray, ids: np.ndarray, eac
     at = np.flatnonzero(followers.shares_unit[before] | followers.shares_unit[ids])
     before, ids, each = before[at], ids[at], each[at].astype(np.float64)
     general = np.where(followers.shares_unit[before], each, followers.within[ids])
-    return at, each - general - np.log(followers.paired[before] + PRIOR), PRIOR * np.exp(general)
+    return at, each - general - np.log(followers.paired[before] + PAIR_PRIOR), PAIR_PRIOR * np.exp(general)
 
 
 def _entries(table: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -346,10 +352,9 @@ def _followers(pairs: DataFrame, subwords: Subwords) -> Followers:
     return Followers(unit, counts, table)
 
 
-def texts_of_round(train: DataFrame, ids: int, turn: int) -> DataFrame:
-    """The texts that round ``turn`` trains on, of ``ids`` ids in all; every text is in a round."""
-    parts = int(min(max(ids / LEAST_IDS, 1), ROUNDS))
-    return train.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)) == turn % parts)
+def texts_of_round(train: DataFrame, turn: int) -> DataFrame:
+    """The texts that round ``turn`` trains on; every text is in one round."""
+    return train.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(ROUNDS)) == turn)
 
 
 def score_texts(docs: DataFrame, training: Column, tokenizer: bytes) -> DataFrame:
@@ -375,9 +380,8 @@ def score_texts(docs: DataFrame, training: Column, tokenizer: bytes) -> DataFram
     frequent = _most_frequent(words, FREQUENT_WORDS), _most_frequent(tokens.where("kind = 1").where(~in_units), FREQUENT_PAIRS)
 
     p = first_parameters()
-    ids = tokens.where("kind = 1").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     for turn in range(ROUNDS):
-        share = texts_of_round(train, ids, turn)
+        share = texts_of_round(train, turn)
         merged = share.mapInArrow(_train(tokenizer, followers, p), "position long, value double, windows double").groupBy("position")
         merged = merged.agg((F.sum("value") / F.sum("windows")).alias("value")).orderBy("position").collect()
         if merged:

@@ -4,10 +4,11 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from faultline.llm import fingerprints, importance, language_model, licenses, mixture, pieces, sharding, toxicity
+from faultline.llm import fingerprints, importance, language_model, licenses, mixture, pieces, sharding, text_blocks, toxicity
 
 SCHEMA = "doc_id long, text string, source string, score string"
 # Made up for the test: missing and blank texts, one long word, repeated rows.
@@ -140,11 +141,45 @@ def test_odd_rows_and_empty_tables(spark, odd_docs):
         assert len(scored) == count and all(r.score < 0 and r.base_score < 0 for r in scored)
 
 
-def test_every_training_text_is_in_a_round(spark):
+def test_every_training_text_is_in_one_round(spark):
     train = spark.range(500).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
-    for ids in (0, 5_000_000, 10**9):
-        rounds = [language_model.texts_of_round(train, ids, turn).collect() for turn in range(language_model.ROUNDS)]
-        assert {r.doc_id for texts in rounds for r in texts} == set(range(500))
+    rounds = [language_model.texts_of_round(train, turn).collect() for turn in range(language_model.ROUNDS)]
+    assert sorted(r.doc_id for texts in rounds for r in texts) == list(range(500))
+
+
+def topical_texts(count):
+    """Made up for the test: each text keeps to one of six topics, and "the" stands between its words."""
+    rng = np.random.default_rng(8)
+    model = language_model.Subwords(open(pieces.model_path(), "rb").read()).model
+    words = [w[1:] for w in map(model.id_to_piece, range(model.vocab_size())) if len(w) > 4 and w[0] == "▁" and w[1:].isascii() and w[1:].isalpha() and w[1:].islower()]
+    topics = np.array(words[:240]).reshape(6, 40)
+    return [" ".join(f"the {w}" for w in rng.choice(topics[i % 6], 120)) for i in range(count)]
+
+
+def test_attention_helps_on_unseen_texts():
+    """The word before is always "the", so only earlier words tell the topic."""
+    subwords = language_model.Subwords(open(pieces.model_path(), "rb").read())
+    seen, unseen = (subwords.ids(text_blocks.words(pa.array(t))) for t in np.split(np.array(topical_texts(900)), [800]))
+    counts = np.bincount(seen[0], minlength=subwords.size).astype(float)
+    units = language_model.UNITS
+    unit = np.full(subwords.size, units - 1)
+    unit[np.argsort(-counts, kind="stable")[: units - 1]] = np.arange(units - 1)
+    before, after = unit[subwords.before(seen[0])], unit[seen[0]]
+    pairs = np.bincount(before * units + after, minlength=units * units).reshape(units, units).astype(float)
+    followers = language_model.Followers(unit, counts, pairs)
+    plain = p = language_model.first_parameters()
+    for _ in range(3):
+        p, _ = language_model.fit(p, followers, iter([(before, after, seen[1])]))
+    given = unit[subwords.before(unseen[0])]
+    each = (language_model.log_probabilities(q, followers, given, *unseen) for q in (plain, p))
+    without, trained = (np.add.reduceat(e, unseen[1][:-1]) for e in each)
+    assert len(trained) == 100 and np.mean(trained > without) > 0.95
+
+
+def test_unseen_texts_score_above_the_word_counts(spark):
+    docs = spark.createDataFrame(list(enumerate(topical_texts(300))), "doc_id long, text string").coalesce(1)
+    scored = language_model.score_texts(docs, F.col("doc_id") < 240, pieces.read_model(spark, pieces.model_path())).where("doc_id >= 240").collect()
+    assert len(scored) == 60 and all(r.score > r.base_score for r in scored)
 
 
 def test_attention_gradients_match_differences():
