@@ -4,7 +4,7 @@ Texts are dense ``[v0,...]`` or sparse ``(n,[i...],[v...])``; some are NULL,
 ``[null]`` or have an empty field. Parsing and validation are built-in
 expressions (see :mod:`faultline.functions.vectors`). Scoring the dumps with
 the networks reported in ``param_snapshots`` uses each job's merged last-round
-parameters, fetched as model parameters and applied as array expressions.
+parameters, fetched as model parameters and applied in NumPy over Arrow batches.
 """
 
 from __future__ import annotations
@@ -19,9 +19,6 @@ from faultline.plans import runs as R
 from faultline.session import new_workspace, ship_package
 from faultline.sources.tables import read_table
 
-# Networks scored per projection; more are handled in further chunks.
-MODELS_PER_PASS = 256
-
 
 def dumps(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "vector_dumps")
@@ -92,41 +89,9 @@ def network_score_dumps(spark: SparkSession, root: str) -> DataFrame:
     """Every complete dump scored by every job's merged last-round network.
 
     The merged networks are model parameters (a few hundred doubles per job);
-    they are fetched once and applied to each vector as a literal array of
-    (job, parameters) inside a ``transform``, so the vectors are scanned once
-    per chunk of networks and never joined against anything.
+    they are fetched once and sent to the vectors, which are scanned once and
+    never joined against anything.
     """
     nets = N.final_networks(N.snapshots(spark, root)).collect()
-    sizes = N.SNAPSHOT_SIZES
-    vectors = complete_vectors(dumps(spark, root), sizes[0])
-    parts = []
-    for start in range(0, len(nets), MODELS_PER_PASS):
-        chunk = nets[start : start + MODELS_PER_PASS]
-        models = F.array(
-            *[
-                F.struct(
-                    F.lit(r["train_id"]).cast("bigint").alias("train_id"),
-                    F.array(*[F.lit(p).cast("double") for p in r["params"]]).alias("params"),
-                )
-                for r in chunk
-            ]
-        )
-        scored = vectors.select(
-            "dump_id",
-            F.explode(
-                F.transform(
-                    models,
-                    lambda m: F.struct(
-                        m["train_id"].alias("train_id"),
-                        netexpr.tanh_output(F.col("x"), m["params"], sizes).alias("output"),
-                    ),
-                )
-            ).alias("s"),
-        )
-        parts.append(scored.select(F.col("s.train_id").alias("train_id"), "dump_id", F.col("s.output").alias("output")))
-    if not parts:
-        return spark.createDataFrame([], "train_id bigint, dump_id bigint, output double")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    vectors = complete_vectors(dumps(spark, root), N.SNAPSHOT_SIZES[0])
+    return netexpr.every_network_output(vectors, "dump_id", "x", [(r["train_id"], r["params"]) for r in nets], N.SNAPSHOT_SIZES)
