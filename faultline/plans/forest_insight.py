@@ -101,7 +101,8 @@ def with_fail_share(rows: DataFrame, column: str, mean: float) -> DataFrame:
     """
     share = (F.sum("label") + AVERAGE_RUNS * mean) / (F.count(F.lit(1)) + AVERAGE_RUNS)
     learned = rows.where("part = 'train'").groupBy(F.col(column).alias("_category")).agg(share.alias("_share"))
-    joined = rows.join(learned, F.col(column).eqNullSafe(F.col("_category")), "left")
+    # Few values hold most rows, so the rows stay where they are and the shares are sent to them.
+    joined = rows.join(F.broadcast(learned), F.col(column).eqNullSafe(F.col("_category")), "left")
     return joined.withColumn(column, F.coalesce("_share", F.lit(mean))).drop("_category", "_share")
 
 

@@ -114,3 +114,17 @@ def test_few_specimens(spark):
     for n in (0, 1, 12):
         found = specimens.doubtful_labels(spark.createDataFrame(rows[:n], schema)).collect()
         assert len(found) < max(n, 1) and all(r["suggested"] != r["species"] for r in found)
+
+
+def test_rows_stay_in_place_when_shares_are_added(spark):
+    rows = spark.createDataFrame([("a", "train", 1.0), ("a", "train", 0.0), (None, "train", 1.0), ("b", "test", 0.0)], "c string, part string, label double")
+    # As with a table too large to be broadcast by its size.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = forest_insight.with_fail_share(rows, "c", 0.5)
+        plan = found._jdf.queryExecution().sparkPlan().toString()
+        shares = sorted(r.c for r in found.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert shares == sorted([11 / 22, 11 / 22, 11 / 21, 0.5])
