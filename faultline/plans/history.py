@@ -11,13 +11,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faultline.plans import runs as R
+from faultline.session import spread
 
 MICROS_PER_HOUR = 3_600_000_000
 #: How long after its test a record matters.
 PERIOD = 7 * 24 * MICROS_PER_HOUR
+#: About so many records are sorted in one task, so that more records take more tasks, not more memory.
+ROWS_PER_TASK = 500_000
 
 
-def known_failures(df: DataFrame, period: int = PERIOD) -> DataFrame:
+def known_failures(df: DataFrame, period: int = PERIOD, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """``(run_id, uploaded_at, known_runs, known_fails, fail_share)`` for every distinct record.
 
     Counts the other runs of the record's station that were tested within ``period``
@@ -28,7 +31,8 @@ def known_failures(df: DataFrame, period: int = PERIOD) -> DataFrame:
     times = {"began": F.unix_micros("tested_at"), "arrived": F.unix_micros("uploaded_at")}
     records = df.select(R.KEY, "uploaded_at", "station_id", "test_tag", *(time.alias(name) for name, time in times.items()))
     # Partitioned by run once, for the repeats, the corrections and the run's own share below.
-    records = records.repartition(R.KEY).dropDuplicates([R.KEY, "uploaded_at"])
+    tasks = df.count() // rows_per_task
+    records = spread(records, tasks, R.KEY).dropDuplicates([R.KEY, "uploaded_at"])
     corrected = F.lead("arrived").over(Window.partitionBy(R.KEY).orderBy("arrived"))
     records = records.withColumns({"since": F.greatest("began", "arrived"), "until": F.least(F.col("began") + period, corrected)})
 
@@ -53,6 +57,7 @@ def known_failures(df: DataFrame, period: int = PERIOD) -> DataFrame:
     hours = steps.groupBy("station_id", "hour").agg(F.sum("runs").alias("runs"), F.sum("fails").alias("fails"))
     hours = hours.select("station_id", "hour", *(F.coalesce(F.sum(n).over(earlier), none).alias(f"{n}_before") for n in ("runs", "fails")))
     counts = steps.withColumns({f"own_{n}": F.sum(n).over(own) for n in ("runs", "fails")})
+    counts = spread(counts, tasks, "station_id", "hour")
     counts = counts.withColumns({f"{n}_inside": F.sum(n).over(inside) for n in ("runs", "fails")})
     known = {f"known_{n}": F.col(f"{n}_before") + F.col(f"{n}_inside") - F.col(f"own_{n}") for n in ("runs", "fails")}
     answers = counts.where("NOT changes").join(hours, ["station_id", "hour"])

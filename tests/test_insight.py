@@ -1,6 +1,7 @@
 """Laws of the jobs that look behind labels and scores: reasons, segments, context, history, doubtful labels."""
 
 import random
+import re
 from datetime import datetime, timedelta
 
 import pytest
@@ -92,6 +93,17 @@ def test_history_equals_a_plain_count(spark):
         assert found[run, uploaded] == (len(tags), fails, fails / len(tags) if tags else None)
 
 
+def test_history_of_more_records_takes_more_tasks(spark, sf0001):
+    df = R.runs(spark, sf0001)
+    tasks = df.count() // 100
+    assert tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spread = history.known_failures(df, rows_per_task=100)
+    plan = spread._jdf.queryExecution().optimizedPlan().toString()
+    keys = re.findall(rf"RepartitionByExpression \[(.*)\], {tasks}$", plan, re.MULTILINE)
+    assert {re.sub(r"#\d+L?", "", key) for key in keys} == {"run_id", "station_id, hour"}
+    assert sorted(spread.collect()) == sorted(history.known_failures(df).collect())
+
+
 def test_wrong_species_are_found(spark, sf001):
     rows = specimens.specimens(spark, sf001).persist()
     usable = rows.where(specimens.clean.all_good(specimens.MEASUREMENTS))
