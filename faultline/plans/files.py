@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from faultline.functions.numbers import to_double
 from faultline.operators import clean, forest, index, metrics, split, standardize, trainer
 from faultline.operators.network import NetworkSpec
 from faultline.plans import networks, specimens, uploads
-from faultline.session import new_workspace
+from faultline.session import at_once, new_workspace
 from faultline.sources import uploads as U
 from faultline.sources.csv_files import csv_scan
 
@@ -127,10 +128,14 @@ def csv_file_workflow(spark: SparkSession, root: str, workspace: str | None = No
         "uploads": ("forest", kept.select(*(U.field(i).alias(name) for i, name in enumerate(U.HEADER_NAMES)))),
         "specimens": ("network", specimens.specimens(spark, root).select(specimens.LABEL, *specimens.MEASUREMENTS)),
     }
-    found = []
-    for name, (model, table) in tables.items():
+
+    def learn(name: str) -> tuple:
+        model, table = tables[name]
         learned = learn_from_file(spark, write_csv(table, f"{out}/{name}.csv"), model, f"{out}/{name}")
-        found.append((name, *vars(learned).values()))
+        return name, *vars(learned).values()
+
+    # The network keeps one task busy; the forest is grown beside it.
+    found = at_once(spark, *(partial(learn, name) for name in tables))
     return spark.createDataFrame(
         found,
         "file string, model string, label_name string, n_features int, n_rows bigint, n_test bigint, error double, baseline double",

@@ -27,3 +27,10 @@ def test_cutoff_report_trains_both_models_at_once(spark, scratch, monkeypatch, m
     monkeypatch.setattr(forests, "fit_run_forest", meet)
     with pytest.raises(BothStarted):
         forest_choice.failure_cutoff_report(spark, "", scratch)
+
+
+def test_file_job_learns_from_both_files_at_once(spark, sf0001, scratch, monkeypatch, meet):
+    monkeypatch.setattr(files, "write_csv", lambda table, path: path)
+    monkeypatch.setattr(files, "learn_from_file", meet)
+    with pytest.raises(BothStarted):
+        files.csv_file_workflow(spark, sf0001, scratch)
