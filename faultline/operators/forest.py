@@ -40,6 +40,8 @@ class ForestSettings:
 
 
 DEFAULT = ForestSettings()
+# A fit gives a task at most about so many rows; fewer, but at least so many, if that keeps more cores busy.
+ROWS_PER_TASK, LEAST_ROWS = 500_000, 20_000
 
 
 def regressor(settings: ForestSettings = DEFAULT, features_col: str = "mlvec", label_col: str = "label") -> RandomForestRegressor:
@@ -60,10 +62,21 @@ def regressor(settings: ForestSettings = DEFAULT, features_col: str = "mlvec", l
     )
 
 
+def learnable(rows: DataFrame, *more: str, vector_col: str = "features", label_col: str = "label") -> DataFrame:
+    """``mlvec``, ``label`` and the columns ``more``, dealt evenly to tasks and in a fixed order.
+
+    A tree level takes one task per partition. As files are cut, a few tasks may get all rows.
+    """
+    values = rows.select(F.col(vector_col).alias("values"), F.col(label_col).cast("double").alias("label"), *more)
+    found, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(cores, found // LEAST_ROWS + 1), found // ROWS_PER_TASK + 1)
+    dealt = values.repartition(tasks).sortWithinPartitions("values", "label", *more)
+    return dealt.select(to_ml_vector(F.col("values")).alias("mlvec"), "label", *more)
+
+
 def fit_forest(train: DataFrame, vector_col: str = "features", label_col: str = "label", settings: ForestSettings = DEFAULT) -> RandomForestRegressionModel:
     """Fit on an ``array<double>`` feature column; the input is cached for the fit only."""
-    data = train.select(to_ml_vector(F.col(vector_col)).alias("mlvec"), F.col(label_col).cast("double").alias("label"))
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    data = learnable(train, vector_col=vector_col, label_col=label_col).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return regressor(settings).fit(data)
     finally:

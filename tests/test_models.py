@@ -76,6 +76,13 @@ def test_tuning_chooses_the_least_error(spark, sf0001, scratch):
     assert [r["test_rmse"] is not None for r in rows] == [r["chosen"] for r in rows]
 
 
+def test_tasks_of_a_fit_get_equal_shares(spark):
+    # Made-up rows that all lie in one partition, most of them alike.
+    rows = spark.range(0, 400000, 1, 1).selectExpr("array(double(id div 350000)) AS features", "id % 2 AS label")
+    sizes = [r["count"] for r in forest.learnable(rows).groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == spark.sparkContext.defaultParallelism and max(sizes) - min(sizes) <= 1
+
+
 def test_backtest_knows_only_the_past(spark, sf0001, scratch):
     rows = R.usable_rows(R.runs(spark, sf0001), keep=("tested_at",)).where("tested_at < '2026-04-06'")
     table = rows.select("tested_at", "uploaded_at", F.array(*R.RUN_FEATURES).alias("features"), "label").persist()
