@@ -1,11 +1,12 @@
 """Laws of the jobs that train models, on whole tables and on small made-up ones."""
 
 import math
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from faultline.operators import forest, metrics
+from faultline.operators import forest, metrics, tuning
 from faultline.plans import files, forest_choice, forests, networks
 from faultline.plans import runs as R
 
@@ -83,6 +84,24 @@ def test_tasks_of_a_fit_get_equal_shares(spark):
     assert len(sizes) == spark.sparkContext.defaultParallelism and max(sizes) - min(sizes) <= 1
 
 
+def test_settings_that_differ_in_depth_share_a_forest(spark, sf0001, scratch, monkeypatch):
+    rows = R.labeled_examples(R.runs(spark, sf0001)).withColumn("fold", F.col("run_id") % 2).persist()
+    dealt = forest.learnable(rows, "fold").persist()
+    grid = [replace(forest.DEFAULT, max_depth=d, num_trees=t) for d in (2, 4, 6) for t in (3, 5)]
+    alone = []
+    for settings in grid:
+        total = 0.0
+        for fold in (0, 1):
+            model = forest.regressor(settings).fit(dealt.where(F.col("fold") != fold))
+            scored = model.transform(dealt.where(F.col("fold") == fold))
+            total += scored.agg(F.sum((F.col("prediction") - F.col("label")) ** 2)).first()[0]
+        alone.append(math.sqrt(total / rows.count()))
+    grown, regressor = [], forest.regressor
+    monkeypatch.setattr(forest, "regressor", lambda settings: grown.append(settings) or regressor(settings))
+    assert tuning.cross_validated_rmse(rows, grid, 2, scratch) == pytest.approx(alone, rel=1e-12)
+    assert sorted((s.num_trees, s.max_depth) for s in grown) == [(3, 6), (3, 6), (5, 6), (5, 6)]
+
+
 def test_backtest_knows_only_the_past(spark, sf0001, scratch):
     rows = R.usable_rows(R.runs(spark, sf0001), keep=("tested_at",)).where("tested_at < '2026-04-06'")
     table = rows.select("tested_at", "uploaded_at", F.array(*R.RUN_FEATURES).alias("features"), "label").persist()
