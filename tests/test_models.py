@@ -1,6 +1,7 @@
 """Laws of the jobs that train models, on whole tables and on small made-up ones."""
 
 import math
+import threading
 from dataclasses import replace
 
 import pytest
@@ -102,6 +103,14 @@ def test_settings_that_differ_in_depth_share_a_forest(spark, sf0001, scratch, mo
     assert sorted((s.num_trees, s.max_depth) for s in grown) == [(3, 6), (3, 6), (5, 6), (5, 6)]
 
 
+def test_weeks_are_tested_at_once(spark, sf0001, scratch, monkeypatch):
+    rows = R.usable_rows(R.runs(spark, sf0001), keep=("tested_at",)).where("tested_at < '2026-03-23'")
+    both, save = threading.Barrier(2, timeout=60), forest.save_model
+    monkeypatch.setattr(forest, "save_model", lambda model, path: both.wait() >= 0 and save(model, path))
+    table = rows.select("tested_at", "uploaded_at", F.array(*R.RUN_FEATURES).alias("features"), "label")
+    assert forest_choice.backtest(table, scratch).count() == 2
+
+
 def test_backtest_knows_only_the_past(spark, sf0001, scratch):
     rows = R.usable_rows(R.runs(spark, sf0001), keep=("tested_at",)).where("tested_at < '2026-04-06'")
     table = rows.select("tested_at", "uploaded_at", F.array(*R.RUN_FEATURES).alias("features"), "label").persist()
