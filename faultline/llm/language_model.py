@@ -21,6 +21,8 @@ training texts, and the replicas are averaged after each round.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +48,8 @@ BATCH = 64
 PRIOR = 200.0
 #: The same for an id's own followers, beside what the units say.
 PAIR_PRIOR = 10.0
+#: Words whose ids a Python process keeps, about; beyond, it starts anew.
+KEPT_WORDS = 500_000
 #: Words that each task looks up by itself for the base score; rarer ones are joined by Spark.
 FREQUENT_WORDS = 100_000
 #: The same for pairs of ids.
@@ -53,7 +57,7 @@ FREQUENT_PAIRS = 300_000
 
 
 class Subwords:
-    """Subword ids of whole texts; every distinct word of a block is segmented once."""
+    """Subword ids of whole texts; a word is segmented once and its ids are kept for the next texts."""
 
     def __init__(self, model: bytes):
         import sentencepiece
@@ -61,20 +65,43 @@ class Subwords:
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.end = self.model.vocab_size()
         self.size = self.end + 1
+        self._forget()
+
+    def _forget(self) -> None:
+        # Hashes of the words so far in ascending order, where the ids of each begin, and their number.
+        self.kept = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.flat = np.zeros(0, np.int32)
+
+    def _spelled(self, words: text_blocks.Spans, hashes: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where in ``self.flat`` the ids of each word begin, and their number; ``which`` words have the distinct ``hashes``."""
+        if len(self.kept[0]) > KEPT_WORDS:
+            self._forget()
+        new = np.flatnonzero(~_entries(self.kept[0], hashes)[1])
+        if len(new):
+            made = self.model.encode([w.decode("utf-8", "replace") for w in words.strings(which[new])], num_threads=1)
+            size = np.fromiter(map(len, made), np.int64, len(made))
+            begin = len(self.flat) + np.cumsum(size) - size
+            self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(made), np.int32, int(size.sum()))])
+            kept = [np.concatenate(pair) for pair in zip(self.kept, (hashes[new], begin, size))]
+            order = np.argsort(kept[0], kind="stable")
+            self.kept = tuple(column[order] for column in kept)
+        entry, _ = _entries(self.kept[0], hashes)
+        return self.kept[1][entry], self.kept[2][entry]
 
     def ids(self, words: text_blocks.Spans) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each text with an end id, and where each text's begin."""
-        _, first, entry = np.unique(words.hashes(), return_index=True, return_inverse=True)
-        made = self.model.encode([w.decode("utf-8", "replace") for w in words.strings(first)], num_threads=1)
-        size = np.array([len(m) for m in made], np.int64)
-        begin = np.concatenate([[0], np.cumsum(size)]).astype(np.int64)
-        flat = np.fromiter((i for m in made for i in m), np.int64, int(begin[-1]))
-        before = np.concatenate([[0], np.cumsum(size[entry])]).astype(np.int64)
+        coded = pa.array(words.hashes()).dictionary_encode()
+        entry, hashes = coded.indices.to_numpy(), coded.dictionary.to_numpy()
+        which = np.zeros(len(hashes), np.int64)
+        which[entry] = np.arange(len(entry))
+        begin, size = self._spelled(words, hashes, which)
+        begin, size = begin[entry], size[entry]
+        before = np.concatenate([[0], np.cumsum(size)]).astype(np.int64)
         texts = before[words.first] + np.arange(len(words.first))
         out = np.full(int(texts[-1]), self.end, np.int64)
         inside = np.ones(len(out), bool)
         inside[texts[1:] - 1] = False
-        out[inside] = flat[np.repeat(begin[entry] - before[:-1], size[entry]) + np.arange(before[-1])]
+        out[inside] = self.flat[np.repeat(begin - before[:-1], size) + np.arange(before[-1])]
         return out, texts
 
     def before(self, ids: np.ndarray) -> np.ndarray:
@@ -82,6 +109,12 @@ class Subwords:
         return np.concatenate([[self.end], ids[:-1]])
 
 
+@lru_cache(maxsize=1)
+def subwords_of(model: bytes) -> Subwords:
+    """The same :class:`Subwords` for all tasks of a Python process."""
+    return Subwords(model)
+
+
 def windows(begin: np.ndarray, context: int = CONTEXT) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where each window starts in the ids, its length, and how many of its ids only lend context."""
     length = np.diff(begin)
@@ -129,7 +162,9 @@ class Followers:
 
 
 SHAPES = {"embed": (UNITS, WIDTH), "place": (WINDOW, WIDTH), "look": (WIDTH, WIDTH), "value": (WIDTH, WIDTH), "out": (WIDTH, CLASSES), "bias": (1, CLASSES)}
-_HIDDEN = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
+_SEEN = np.tril(np.ones((WINDOW, WINDOW), np.float32))
+#: Attention scores end here, so that the sum of their exponentials fits into 32 bits.
+_STEEPEST = np.float32(80)
 
 
 def first_parameters(seed: int = 5) -> dict[str, np.ndarray]:
@@ -141,20 +176,25 @@ def first_parameters(seed: int = 5) -> dict[str, np.ndarray]:
 
 def attend(p: dict[str, np.ndarray], x: np.ndarray) -> tuple[np.ndarray, tuple]:
     """What each place of the windows ``x`` of units gathers from itself and the places before it."""
-    e = p["embed"][x] + p["place"][: x.shape[1]]
+    e = p["embed"].take(x, axis=0)
+    e += p["place"][: x.shape[1]]
     rows = e.reshape(-1, WIDTH)
     looked, v = (rows @ p["look"]).reshape(e.shape), (rows @ p["value"]).reshape(e.shape)
     a = looked @ e.transpose(0, 2, 1)
-    a += _HIDDEN[: x.shape[1], : x.shape[1]]
-    a -= a.max(axis=2, keepdims=True)
+    np.minimum(a, _STEEPEST, out=a)
+    np.maximum(a, -_STEEPEST, out=a)
     np.exp(a, out=a)
-    a /= (a @ np.ones(x.shape[1], a.dtype))[:, :, None]
-    return np.tanh(e + a @ v), (e, looked, v, a)
+    a *= _SEEN[: x.shape[1], : x.shape[1]]
+    a *= (1 / (a @ np.ones(x.shape[1], a.dtype)))[:, :, None]
+    h = a @ v
+    h += e
+    return np.tanh(h, out=h), (e, looked, v, a)
 
 
 def class_shares(p: dict[str, np.ndarray], h: np.ndarray, odds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For rows of ``h`` and class odds: the corrections, the corrected odds, and their sums."""
-    z = h @ p["out"] + p["bias"]
+    z = h @ p["out"]
+    z += p["bias"]
     raised = np.exp(z)
     raised *= odds
     return z, raised, raised @ np.ones(raised.shape[1], raised.dtype)
@@ -164,19 +204,21 @@ def gradients(p: dict[str, np.ndarray], x: np.ndarray, odds: np.ndarray, y: np.n
     """Slopes of the weighted mean negative log probability of the classes ``y``, given ``odds`` of classes at each place."""
     h, (e, looked, v, a) = attend(p, x)
     rows = h.reshape(-1, WIDTH)
+    y = y.reshape(-1)
     _, flat, total = class_shares(p, rows, odds.reshape(len(rows), -1))
     share = (weight / max(weight.sum(), 1)).reshape(-1)
     flat *= (share / total)[:, None]
-    flat[np.arange(len(flat)), y.reshape(-1)] -= share
+    flat[np.arange(len(flat)), y] -= share
     g = {"out": rows.T @ flat, "bias": np.ones((1, len(flat)), flat.dtype) @ flat}
     dh = (flat @ p["out"].T).reshape(h.shape) * (1 - h * h)
     da, dv = dh @ v.transpose(0, 2, 1), a.transpose(0, 2, 1) @ dh
     da *= a
-    ds = da - a * (da @ np.ones(x.shape[1], da.dtype))[:, :, None]
-    dlooked, dv = (ds @ e).reshape(-1, WIDTH), dv.reshape(-1, WIDTH)
+    a *= (da @ np.ones(x.shape[1], da.dtype))[:, :, None]
+    da -= a
+    dlooked, dv = (da @ e).reshape(-1, WIDTH), dv.reshape(-1, WIDTH)
     inputs = e.reshape(-1, WIDTH)
     g["look"], g["value"] = inputs.T @ dlooked, inputs.T @ dv
-    de = dh + ds.transpose(0, 2, 1) @ looked + (dlooked @ p["look"].T + dv @ p["value"].T).reshape(h.shape)
+    de = dh + da.transpose(0, 2, 1) @ looked + (dlooked @ p["look"].T + dv @ p["value"].T).reshape(h.shape)
     g["place"] = np.zeros_like(p["place"])
     g["place"][: x.shape[1]] = de.sum(axis=0)
     cell = x.reshape(-1, 1) * WIDTH + np.arange(WIDTH)
@@ -205,11 +247,13 @@ def fit(p: dict[str, np.ndarray], followers: Followers, blocks: Iterator[tuple[n
             place, counted = _laid_out(len(units), *(part[order[at : at + BATCH]] for part in parts))
             x = before[place]
             steps += 1
-            for n, g in gradients(p, x, followers.class_odds[x], classes[place], counted.astype(np.float32)).items():
+            for n, g in gradients(p, x, followers.class_odds.take(x, axis=0), classes[place], counted.astype(np.float32)).items():
                 m = moments[n]
                 m[0] += 0.1 * (g - m[0])
                 m[1] += 0.01 * (g * g - m[1])
-                p[n] -= RATE * (m[0] / (1 - 0.9**steps)) / (np.sqrt(m[1] / (1 - 0.99**steps)) + 1e-8)
+                spread = np.sqrt(m[1] / (1 - 0.99**steps))
+                spread += 1e-8
+                p[n] -= m[0] * (RATE / (1 - 0.9**steps)) / spread
             seen += len(x)
     return p, seen
 
@@ -223,7 +267,7 @@ def log_probabilities(p: dict[str, np.ndarray], followers: Followers, before: np
         place, counted = _laid_out(len(ids), *(part[at : at + BATCH] for part in parts))
         x = before[place]
         place = place[counted]
-        z, _, total = class_shares(p, attend(p, x)[0][counted], followers.class_odds[x[counted]])
+        z, _, total = class_shares(p, attend(p, x)[0][counted], followers.class_odds.take(x[counted], axis=0))
         each[place] += z[np.arange(len(place)), classes[place]] - np.log(total)
     return each
 
@@ -253,7 +297,7 @@ def _token_counts(model: bytes):
     """How often the texts of each block have each word (kind 0) and each pair of ids in a row (kind 1)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subwords = Subwords(model)
+        subwords = subwords_of(model)
         for block in text_blocks.small_blocks(batches):
             words = text_blocks.words(block.column("text"))
             ids, _ = subwords.ids(words)
@@ -268,7 +312,7 @@ def _train(model: bytes, followers: Followers, parameters: dict[str, np.ndarray]
     """Each task's replica after one pass over its texts, as (position, value times windows, windows)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subwords = Subwords(model)
+        subwords = subwords_of(model)
 
         def blocks():
             for block in text_blocks.small_blocks(batches):
@@ -290,7 +334,7 @@ def _score(model: bytes, followers: Followers, p: dict[str, np.ndarray], words_n
     """A row for each text (kind 2) with its score as far as frequent words and pairs go, and one for each rare word (0) and pair (1)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subwords = Subwords(model)
+        subwords = subwords_of(model)
         schema = pa.schema([(c.split()[0], pa.int64() if c.endswith("long") else pa.float64()) for c in SCORED.split(", ")])
 
         def batch(**columns) -> pa.RecordBatch:

@@ -156,6 +156,28 @@ def topical_texts(count):
     return [" ".join(f"the {w}" for w in rng.choice(topics[i % 6], 120)) for i in range(count)]
 
 
+def test_a_word_is_cut_into_ids_once(monkeypatch):
+    """Made up for the test: three blocks of texts that share words; few words are kept."""
+    tokenizer = open(pieces.model_path(), "rb").read()
+    subwords, cut = language_model.Subwords(tokenizer), []
+
+    class Listening:
+        def encode(self, words, **options):
+            cut.extend(words)
+            return whole.encode(words, **options)
+
+    whole, subwords.model = subwords.model, Listening()
+    blocks = [["one two two", None, "three"], ["two three four", "one"], ["", "four four"]]
+    for texts in blocks * 2:
+        ids, begin = subwords.ids(text_blocks.words(pa.array(texts, pa.string())))
+        expected = [[i for w in (t or "").split() for i in whole.encode(w)] + [subwords.end] for t in texts]
+        assert [ids[a:b].tolist() for a, b in zip(begin, begin[1:])] == expected
+    assert sorted(cut) == ["four", "one", "three", "two"]
+    monkeypatch.setattr(language_model, "KEPT_WORDS", 2)
+    assert len(subwords.ids(text_blocks.words(pa.array(["two five"])))[0]) == len(whole.encode("two") + whole.encode("five")) + 1
+    assert len(subwords.kept[0]) == 2
+
+
 def test_attention_helps_on_unseen_texts():
     """The word before is always "the", so only earlier words tell the topic."""
     subwords = language_model.Subwords(open(pieces.model_path(), "rb").read())
