vector_to_text: render vectors as text without a cost that grows with the Arrow batch

Symptom: the query took 1450 CPU seconds a GB over 2.4 million test runs, nearly all of it in the JVM, though only numbers with many digits need Python.
Evidence: three quarters of the profile's samples were in ListVector.setValueCount. Rows without a long number sent a NULL array to Python, and Spark sizes the batch at every row, walking over all NULLs since the last value.
Fix: such rows send an empty text instead. The text of a vector comes from a cast and array_join, which are compiled, in place of interpreted lambdas; Python rewrites only the long numbers in it.
Effect: at 1 GB of input CPU 1619 -> 482 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 133 -> 36 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 9493 -> 1976 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 3.09 GB, longest task 205 -> 48 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1759 -> 426 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 184 -> 32 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -12,6 +12,7 @@ through an Arrow-batched pandas UDF around Python's shortest ``repr``.
 
 from __future__ import annotations
 
+import re
 from decimal import Decimal
 
 import pandas as pd
@@ -25,9 +26,9 @@ from faultline.functions.numbers import DECIMAL_TEXT
 NUMBER = r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?"
 DENSE_TEXT = rf"^\[{NUMBER}(,{NUMBER})*\]$"
 SPARSE_TEXT = rf"^\((\d+),\[(\d+(,\d+)*)?\],\[({NUMBER}(,{NUMBER})*)?\]\)$"
-#: Text of a double that is no longer than this has at most 15 digits.
-SHORT_TEXT = 16
-SMALLEST_NORMAL = 2.2250738585072014e-308
+#: In vector text, numbers that may have more digits than they need: those of more than 16
+#: characters, so perhaps 16 digits, and the smallest doubles, which hold fewer than 15.
+LONG_NUMBER = re.compile(r"[^\[,\]]{17,}|[^\[,\]]+E-3\d\d")
 SPARSE_PARTS = r"^\((\d+),\[([^\]]*)\],\[([^\]]*)\]\)$"
 
 
@@ -61,21 +62,22 @@ def format_double(x: float | None) -> str:
     return f"{neg}{ds[0]}.{frac}E{sci}"
 
 
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def _long_texts(vectors: pd.Series) -> pd.Series:
-    return vectors.map(lambda values: None if values is None else [format_double(x) for x in values])
+@F.pandas_udf(T.StringType())
+def _shortest_texts(texts: pd.Series) -> pd.Series:
+    def shortest(number: re.Match) -> str:
+        return format_double(float(number[0]))
 
-
-def _may_be_too_long(x: Column) -> Column:
-    return (F.length(x.cast("string")) > SHORT_TEXT) | ((F.abs(x) < SMALLEST_NORMAL) & (x != 0))
+    return texts.map(lambda text: LONG_NUMBER.sub(shortest, text) if text else text)
 
 
 def render_vector(vector: Column) -> Column:
     """``[v0,...]`` text of an ``array<double>`` column (NULL array gives NULL)."""
-    long = _long_texts(F.when(F.exists(vector, _may_be_too_long), vector))
-    texts = F.coalesce(long, F.transform(vector, lambda x: x.cast("string")))
-    known = F.zip_with(texts, vector, lambda text, x: F.when(x.isNotNull(), text))
-    return F.concat(F.lit("["), F.array_join(known, ",", "null"), F.lit("]"))
+    text = F.concat(F.lit("["), F.array_join(vector.cast("array<string>"), ",", "null"), F.lit("]"))
+    long = text.rlike(r"[\[,][^,\]]{17}") | text.contains("E-3")
+    # Other rows send an empty text, not NULL: Spark sizes the Arrow batch at every row, and
+    # for texts and arrays that walks over all NULLs since the last value.
+    shortest = _shortest_texts(F.when(long, text).otherwise(""))
+    return F.when(shortest != "", shortest).otherwise(text)
 
 
 def render_scalar(x: Column) -> Column:

@@ -84,3 +84,13 @@ def test_short_numbers_have_the_shortest_digits(spark):
     got = {r.i: r.t for r in out.collect()}
     assert (got[-1], got[-2]) == (None, "[]")
     assert [got[i] for i in range(len(values))] == [f"[{V.format_double(x)},null]" for x in values]
+
+
+def test_only_long_numbers_are_sent_to_python(spark, monkeypatch):
+    """The other rows send an empty text and never NULL, which makes every further row of a batch slower."""
+    sent = []
+    monkeypatch.setattr(V, "_shortest_texts", lambda texts: sent.append(texts) or texts)
+    vectors = [[412.37, None], [0.1 + 0.2, None], None, [], [5e-324, -2.5e-4], [float("nan"), -123456789012345.0]]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(vectors)], "i int, v array<double>").coalesce(1)
+    V.render_vector(F.col("v"))
+    assert [r[0] for r in df.select(*sent).collect()] == ["", "[0.30000000000000004,null]", "", "", "[4.9E-324,-2.5E-4]", "[NaN,-1.23456789012345E14]"]
