@@ -93,6 +93,25 @@ def test_history_equals_a_plain_count(spark):
         assert found[run, uploaded] == (len(tags), fails, fails / len(tags) if tags else None)
 
 
+def test_history_of_records_with_missing_values(spark):
+    """Made up for the test: records without a test time or a station get no row, one without an upload time counts from its test on."""
+    noon = datetime(2026, 3, 27, 12)
+    rows = [(1, -2, 1, "1", None), (2, -1, None, "1", -2), (3, 0, 1, "0", -1), (4, None, 1, "1", 0), (5, 2, 1, None, 1), (6, 3, 1, "0", 2)]
+    rows = [(run, *(None if h is None else noon + timedelta(hours=h) for h in (uploaded, tested)), station, tag) for run, uploaded, station, tag, tested in rows]
+    df = spark.createDataFrame(rows, "run_id long, uploaded_at timestamp, tested_at timestamp, station_id long, test_tag string")
+    found = {r["run_id"]: (r["known_runs"], r["known_fails"], r["fail_share"]) for r in history.known_failures(df).collect()}
+    assert found == {3: (0, 0, None), 4: (0, 0, None), 5: (2, 1, 0.5), 6: (2, 1, 0.5)}
+
+
+def test_history_sorts_and_moves_its_steps_once(spark, sf0001):
+    """What earlier hours left arrives with the steps of an hour, not by a join after them."""
+    plan = history.known_failures(R.runs(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan
+    # For each of the two uses of the records one sort by run, which also serves their corrections.
+    assert len(re.findall(r"Sort \[run_id#\d+L ASC NULLS FIRST, uploaded_at#\d+ ASC NULLS FIRST\]", plan)) == 2
+    assert len(re.findall(r"Sort \[run_id", plan)) == 3
+
+
 def test_history_of_more_records_takes_more_tasks(spark, sf0001):
     df = R.runs(spark, sf0001)
     tasks = df.count() // 100
